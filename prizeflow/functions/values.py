@@ -101,4 +101,4 @@ def folder_day(path: str | Column, depth: int = 1) -> Column:
 
 def folder_day_as_date(path: str | Column) -> Column:
     """Folder day (``yyyyMMdd``) as a DATE, NULL when the folder is not a day."""
-    return F.try_to_date(folder_day(path), F.lit("yyyyMMdd"))
+    return F.try_to_date(folder_day(path), "yyyyMMdd")
