@@ -49,9 +49,10 @@ FACT_SOURCE_COLUMNS = (
 )
 
 
-def prize_facts(parsed: DataFrame) -> DataFrame:
+def prize_facts(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The narrow typed view the reports share: raw group values, numeric codes, cents, raw times."""
     return parsed.select(
+        *keep,
         "ecode", "activity_id", "product_id", "prize_id", "shop_id", "dealer_id",
         number("is_status").alias("status"),
         number("is_prize").alias("prize_flag"),
@@ -207,7 +208,10 @@ def _slots(specs: Sequence[ReportSpec]) -> tuple[int, int]:
     return max(len(s.counts) for s in specs), max(len(s.amounts) for s in specs)
 
 
-def _side_struct(spec: ReportSpec, side: Side, n_counts: int, n_amounts: int, default_time: str):
+def _side_struct(
+    spec: ReportSpec, side: Side, n_counts: int, n_amounts: int, default_time: str,
+    by: Sequence[str] = (),
+):
     zero_cents = F.lit(0).cast("decimal(28,8)")
     counts = []
     for i in range(n_counts):
@@ -229,6 +233,7 @@ def _side_struct(spec: ReportSpec, side: Side, n_counts: int, n_amounts: int, de
         for d in DIMENSIONS
     ]
     body = [
+        *[F.col(b).alias(b) for b in by],
         F.lit(spec.name).alias("report"),
         F.col("ecode").alias("ecode"),
         day_text(report_time(side.time_field, default_time)).alias("date"),
@@ -244,24 +249,26 @@ def summarize(
     facts: DataFrame,
     specs: Sequence[ReportSpec],
     default_time: str = DEFAULT_REPORT_TIME,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """All groups of several reports in one aggregation.
 
     Output: ``report``, ``ecode``, ``date``, the five dimension columns (NULL
     where a report does not use them), count slots ``c0..`` (bigint) and exact
     cent slots ``a0..`` (decimal). Slot ``i`` of a report is its i-th count or
-    amount in declaration order.
+    amount in declaration order. ``by`` adds grouping columns in front (for
+    example a batch id).
     """
     n_counts, n_amounts = _slots(specs)
     sides = [(spec, side) for spec in specs for side in spec.sides]
     if len(sides) == 1:
-        body, keep = _side_struct(sides[0][0], sides[0][1], n_counts, n_amounts, default_time)
+        body, keep = _side_struct(sides[0][0], sides[0][1], n_counts, n_amounts, default_time, by)
         rows = facts.where(keep) if keep is not None else facts
         rows = rows.select(*body)
     else:
         structs = []
         for spec, side in sides:
-            body, keep = _side_struct(spec, side, n_counts, n_amounts, default_time)
+            body, keep = _side_struct(spec, side, n_counts, n_amounts, default_time, by)
             s = F.struct(*body)
             structs.append(F.when(keep, s) if keep is not None else s)
         rows = facts.select(
@@ -269,7 +276,7 @@ def summarize(
         )
     aggs = [F.sum(f"c{i}").alias(f"c{i}") for i in range(n_counts)]
     aggs += [F.sum(f"a{i}").alias(f"a{i}") for i in range(n_amounts)]
-    return rows.groupBy(*GROUP_COLUMNS).agg(*aggs)
+    return rows.groupBy(*by, *GROUP_COLUMNS).agg(*aggs)
 
 
 def report_id(spec: ReportSpec) -> Column:
@@ -350,7 +357,9 @@ def tenant_daily_funnel(facts: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_measures(summary: DataFrame, specs: Sequence[ReportSpec]) -> DataFrame:
+def unpivot_measures(
+    summary: DataFrame, specs: Sequence[ReportSpec], by: Sequence[str] = ()
+) -> DataFrame:
     """Long form of a ``summarize`` output: one row per report group and measure.
 
     ``value`` is exact: a count, or cents for money measures (``is_money``).
@@ -373,6 +382,7 @@ def unpivot_measures(summary: DataFrame, specs: Sequence[ReportSpec]) -> DataFra
         F.when(F.col("report") == spec.name, report_id(spec)) for spec in specs
     ])
     return summary.select(
+        *by,
         *GROUP_COLUMNS,
         ids.alias("id"),
         F.inline(F.filter(F.array(*picks), lambda x: x.isNotNull())),
