@@ -58,13 +58,16 @@ class BatchStore:
         rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path).select("batch_id")
         return {r.batch_id for r in rows.distinct().collect()}
 
-    def write(self, increments: DataFrame, batch_ids: list[str] | None = None) -> list[str]:
+    def write(
+        self, increments: DataFrame, batch_ids: list[str] | None = None, replace: bool = False
+    ) -> list[str]:
         """Writes the increments of batches not applied yet; returns the batch ids written.
 
         ``increments`` has a ``batch_id`` column. ``batch_ids`` lists the batches
-        present (so the ledger check needs no pass over the data).
+        present (so the ledger check needs no pass over the data). With
+        ``replace`` the listed batches are rewritten even if applied before.
         """
-        done = self.applied()
+        done = set() if replace else self.applied()
         todo = [b for b in (batch_ids or []) if b not in done]
         if batch_ids is not None and not todo:
             return []
