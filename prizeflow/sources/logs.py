@@ -136,17 +136,25 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _positions_in_split(batches):
-    """Per partition: position of each line within its file split (rows arrive in file order)."""
-    for pdf in batches:
-        yield pd.DataFrame(
-            {
-                "file": pdf["file"],
-                "block": pdf["block"],
-                "pos": pdf.groupby(["file", "block"], sort=False).cumcount().astype("int64"),
-                "line": pdf["line"],
-            }
-        )
+def _positions_in_split():
+    """Per partition: position of each line within its file split (rows arrive in file order).
+
+    Built as a closure so tasks receive it by value and need no package install.
+    """
+
+    def positions(batches):
+        counts: dict = {}
+        for pdf in batches:
+            pos = pdf.groupby(["file", "block"], sort=False).cumcount().astype("int64")
+            base = [counts.get((f, b), 0) for f, b in zip(pdf["file"], pdf["block"])]
+            out = pd.DataFrame(
+                {"file": pdf["file"], "block": pdf["block"], "pos": pos + base, "line": pdf["line"]}
+            )
+            for (f, b), n in pdf.groupby(["file", "block"], sort=False).size().items():
+                counts[(f, b)] = counts.get((f, b), 0) + int(n)
+            yield out
+
+    return positions
 
 
 def read_log_dir(
@@ -177,7 +185,7 @@ def read_log_dir(
         )
     )
     numbered = raw.mapInPandas(
-        _positions_in_split, "file string, block long, pos long, line string"
+        _positions_in_split(), "file string, block long, pos long, line string"
     )
     # Lines per split; the line offset of a split is the sum over earlier splits.
     splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"))
