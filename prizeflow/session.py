@@ -2,12 +2,14 @@
 
 Jobs that write tables (lake partitions, ledgers, stream checkpoints) write them
 under the cluster's shared checkpoint folder, ``spark.checkpoint.dir``. The
-setting is read from the running session; a job refuses to run without it
-rather than falling back to a machine-local folder.
+setting is read from the running session. Without it a temporary folder serves
+a session that runs in this process alone; on a cluster jobs refuse to run.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +63,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="prizeflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write tables need a shared folder"
