@@ -75,17 +75,22 @@ class EliasFano:
         found = np.full(len(values), -1, np.int64)
         todo = np.flatnonzero(values <= _U(self.top)) if self.size else np.zeros(0, np.int64)
         high = (values[todo] >> _U(self.bits)).astype(np.int64)
-        gap = lambda k: _select(~self.ones[:], self.gaps_before, k)
+        zeros = ~self.ones[:]
+        gap = lambda k: _select(zeros, self.gaps_before, k)
         at = np.where(high > 0, gap(np.maximum(high - 1, 0)) - high + 1, 0)
         last = gap(high) - high
         if first is not None:
             at, last = np.maximum(at, first[todo]), np.minimum(last, end[todo])
-        low = values[todo] & _U((1 << self.bits) - 1)
-        while len(todo := todo[open_ := at < last]):
-            at, last, low = at[open_], last[open_], low[open_]
-            same = self._low(at) == low
-            found[todo[same]] = at[same]
-            todo, at, last, low = todo[~same], at[~same] + 1, last[~same], low[~same]
+        low, end = values[todo] & _U((1 << self.bits) - 1), last.copy()
+        open_ = np.flatnonzero(at < last)
+        while len(open_):
+            middle = (at[open_] + last[open_]) // 2
+            after = self._low(middle) < low[open_]
+            at[open_], last[open_] = np.where(after, middle + 1, at[open_]), np.where(after, last[open_], middle)
+            open_ = open_[at[open_] < last[open_]]
+        there = np.flatnonzero(at < end)
+        there = there[self._low(at[there]) == low[there]]
+        found[todo[there]] = at[there]
         return found
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS_IN_RANGE = 1_000_000
-SAMPLED_BATCHES = 256  # these only set where ranges end, never what is counted
+SAMPLED_BATCHES = 16  # these only set where ranges end, never what is counted
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -51,32 +51,40 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int) -> Iterator[pa.Rec
         at = end
 
 
+def quantiles(batches: DataFrame) -> np.ndarray:
+    """Keys at even steps through those of SAMPLED_BATCHES batches at most."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for data in batch.column("keys"):
+                keys = unpacked_keys(data.as_py())
+                some = keys[np.linspace(0, len(keys) - 1, 2000).astype(np.int64)] if len(keys) else keys
+                yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64), pa.int64())], ["key"])
+
+    keys = batches.select("keys").mapInArrow(read, "key long").toPandas()["key"]
+    return np.sort(keys.to_numpy(np.int64).view(np.uint64))
+
+
 def answers(
-    batches: DataFrame, answer: Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]]
+    batches: DataFrame,
+    total: int,
+    answer: Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]],
+    sample: np.ndarray | None = None,
 ) -> DataFrame:
     """Answers about the keys of all batches.
 
     ``batches`` has the columns batch (long), keys (``packed_keys`` of distinct keys) and
-    given (``packed`` uint32 values, one for each key). ``answer`` gets the key and value
+    given (``packed`` uint32 values, one for each key); ``total`` is about how many keys there are. Ranges
+    are even, or follow the ``quantiles`` in ``sample`` where keys have frequent prefixes. ``answer`` gets the key and value
     arrays of one range, one pair for each batch, and returns an array of uint64 for each.
     Returns batch, part and answer (``packed``); in the order of part, a batch's answers
     follow its keys.
     """
-    total = batches.agg(F.sum(F.length("keys") / 8)).first()[0] or 0
-
-    def quantiles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for data in batch.column("keys"):
-                keys = unpacked_keys(data.as_py())
-                some = keys[np.linspace(0, len(keys) - 1, 500).astype(np.int64)] if len(keys) else keys
-                yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64), pa.int64())], ["key"])
-
-    cuts = np.zeros(0, np.uint64)
-    if total > KEYS_IN_RANGE:
-        sample = batches.select("keys").limit(SAMPLED_BATCHES).mapInArrow(quantiles, "key long").toPandas()
-        sample = np.sort(sample["key"].to_numpy(np.int64).view(np.uint64))
-        parts = int(-(-total // KEYS_IN_RANGE))
-        cuts = np.unique(sample[np.linspace(0, len(sample) - 1, parts + 1).astype(np.int64)[1:-1]])
+    parts = max(1, -(-int(total) // KEYS_IN_RANGE))
+    if sample is None:
+        cuts = np.array([k * (1 << 64) // parts for k in range(1, parts)], np.uint64)
+    else:
+        cuts = np.unique(sample[np.linspace(0, len(sample) - 1, parts + 1).astype(np.int64)[1:-1]]) if len(sample) else sample
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .elias_fano import SUCCESSOR_BITS, PairTrie, restored
-from .exchange import answers, packed, packed_keys, slices, totals, unpacked, unpacked_keys
+from .exchange import SAMPLED_BATCHES, answers, packed, packed_keys, quantiles, slices, totals, unpacked, unpacked_keys
 from .stored import stored
 from .words import hashed_words
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 ADDED = 0.1  # to the count of every word
-WEIGHTS = np.array([0.0, 0.02, 0.06, 0.2, 0.5, 0.8])
+WEIGHTS = np.array([0.0, 0.03, 0.12, 0.4, 0.8], np.float32)
 CLASSES = 10  # of contexts, by their count: below 4, 16, 64 and so on
 _END = np.uint64(0x5851F42D4C957F2D)
 _NEW = np.uint64(1 << 63)  # marks a word's count in the first batch that has it
@@ -52,7 +52,6 @@ def _batches(docs: DataFrame) -> DataFrame:
                 held = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
                 learnt = np.repeat(~held, sizes)
                 keys, codes = np.unique(stream, return_inverse=True)
-                pairs, of_pair = np.unique(_pairs(stream), return_inverse=True)
                 one = lambda x, kind=pa.binary(): pa.array([x], kind)
                 yield pa.RecordBatch.from_pydict({
                     "batch": one(number, pa.int64()),
@@ -60,21 +59,36 @@ def _batches(docs: DataFrame) -> DataFrame:
                     "held": one(held.tobytes()),
                     "sizes": one(packed(sizes.astype(np.uint32))),
                     "codes": one(packed(codes.astype(np.uint32))),
+                    "tokens": one(len(stream), pa.int64()),
                     "learnt": one(int(learnt.sum()), pa.int64()),
                     "words": one(packed_keys(keys)),
                     "word_counts": one(packed(np.bincount(codes[learnt], minlength=len(keys)).astype(np.uint32))),
-                    "pairs": one(packed_keys(pairs)),
-                    "pair_counts": one(packed(np.bincount(of_pair[learnt], minlength=len(pairs)).astype(np.uint32))),
                 })
                 number += 1
 
     return docs.mapInArrow(
         read,
-        "batch long, doc_ids array<long>, held binary, sizes binary, codes binary, learnt long,"
-        " words binary, word_counts binary, pairs binary, pair_counts binary",
+        "batch long, doc_ids array<long>, held binary, sizes binary, codes binary, tokens long, learnt long, words binary, word_counts binary",
     )
 
 
+def _pair_requests(batches: DataFrame) -> DataFrame:
+    """The distinct pairs of each batch, and how often it has them in texts to learn from."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for number, words, codes, sizes, held in zip(*(batch.column(c) for c in ("batch", "words", "codes", "sizes", "held"))):
+                keys = _pairs(unpacked_keys(words.as_py())[unpacked(codes.as_py(), np.uint32)])
+                learnt = np.repeat(~np.frombuffer(held.as_py(), bool), unpacked(sizes.as_py(), np.uint32))
+                pairs, which = np.unique(keys, return_inverse=True)
+                given = packed(np.bincount(which[learnt], minlength=len(pairs)).astype(np.uint32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number.as_py()], pa.int64()), pa.array([packed_keys(pairs)], pa.binary()), pa.array([given], pa.binary())], ["batch", "keys", "given"]
+                )
+
+    return batches.select("batch", "words", "codes", "sizes", "held").mapInArrow(read, "batch long, keys binary, given binary")
+
+
 def _word_counts(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.ndarray]:
     every, counts = totals(keys, given)
     new, out = np.ones(len(every), bool), []
@@ -87,8 +101,8 @@ def _word_counts(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.nda
 
 def _pair_values(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.ndarray]:
     every, counts = totals(keys, given)
-    trie = PairTrie(every[counts > 0], counts[counts > 0])
-    return [trie.lookup(part) for part in keys]
+    values = PairTrie(every[counts > 0], counts[counts > 0]).lookup(every)
+    return [values[np.searchsorted(every, part)] for part in keys]
 
 
 def _distinct(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,19 +115,20 @@ def _scores(size: float):
     """Scores the texts of one batch; size: what a word's count is divided by."""
 
     def mixed(pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        follows = np.minimum(pair / np.maximum(context, 1), 1)
-        return np.log10(WEIGHTS[:, None] * follows + (1 - WEIGHTS[:, None]) * np.maximum(word, ADDED) / size)
+        follows = np.minimum(pair / np.maximum(context, 1), 1).astype(np.float32)
+        alone = (np.maximum(word, ADDED) / size).astype(np.float32)
+        return np.stack([np.log10(w * follows + (1 - w) * alone) for w in WEIGHTS])
 
     def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = batch.iloc[0]
         joined = lambda kind: np.concatenate([unpacked(x, np.uint64) for x in found[found["kind"] == kind].sort_values("part")["answer"]])
         codes, sizes = unpacked(row["codes"], np.uint32), unpacked(row["sizes"], np.uint32)
-        stream, pairs = unpacked_keys(row["words"])[codes], unpacked_keys(row["pairs"])
+        which = np.unique(_pairs(unpacked_keys(row["words"])[codes]), return_inverse=True)[1]
         word = (joined("word") & ~_NEW).astype(np.float64)
         ends = np.searchsorted(unpacked_keys(row["words"]), _END)
         count = word[codes]
         before = np.concatenate([[word[ends]], count[:-1]])
-        pair = restored(joined("pair").astype(np.uint8))[np.searchsorted(pairs, _pairs(stream))]
+        pair = restored(joined("pair").astype(np.uint8))[which]
         classes = np.minimum(np.log2(np.maximum(before, 1)) / 2, CLASSES - 1).astype(np.int64)
         docs = np.repeat(np.arange(len(sizes)), sizes)
         cells, n = docs * CLASSES + classes, len(sizes)
@@ -146,14 +161,16 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     batches = stored(_batches(docs), "tokens")
-    ask = lambda keys, given, answer: answers(batches.select("batch", F.col(keys).alias("keys"), F.col(given).alias("given")), answer)
-    words = stored(ask("words", "word_counts", _word_counts), "word-counts")
-    n = batches.agg(F.sum("learnt")).first()[0] or 0
+    tokens, n = (x or 0 for x in batches.agg(F.sum("tokens"), F.sum("learnt")).first())
+    words = stored(answers(batches.select("batch", F.col("words").alias("keys"), F.col("word_counts").alias("given")), tokens // 4, _word_counts), "word-counts")
     distinct = words.select("answer").mapInArrow(_distinct, "n long").agg(F.sum("n")).first()[0] or 0
     size = n + ADDED * (distinct + 1)
-    found = words.withColumn("kind", F.lit("word")).union(ask("pairs", "pair_counts", _pair_values).withColumn("kind", F.lit("pair")))
+    # frequent first words have many pairs, so ranges of pairs follow their distribution
+    sample = quantiles(_pair_requests(batches.limit(SAMPLED_BATCHES)))
+    pairs = answers(_pair_requests(batches), tokens, _pair_values, sample)
+    found = words.withColumn("kind", F.lit("word")).union(pairs.withColumn("kind", F.lit("pair")))
     scored = (
-        batches.drop("word_counts", "pair_counts").groupBy("batch").cogroup(found.groupBy("batch"))
+        batches.drop("word_counts").groupBy("batch").cogroup(found.groupBy("batch"))
         .applyInPandas(_scores(size), "doc_id long, held_out boolean, n_tokens long, n_known long, base double, sums array<float>, tuning array<double>")
     )
     scored = stored(scored, "scores")

@@ -21,7 +21,7 @@ from .exchange import answers, packed, packed_keys, slices, totals, unpacked, un
 from .stored import stored
 from .words import hashed_words, mix, text_buffer
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 GEAR_WORDS = 4  # that the deciding bits depend on
 CUT_BITS = np.uint64(0b1100)  # one word in four ends a chunk
 TELLING = 4  # words of a chunk that isn't repeated by chance
@@ -126,7 +126,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     batches = stored(_chunks(docs), "chunks")
-    found = answers(batches, _occurrences)
+    found = answers(batches, batches.agg(F.sum(F.length("keys") / 8)).first()[0] or 0, _occurrences)
     return (
         batches.drop("keys", "given").groupBy("batch").cogroup(found.groupBy("batch"))
         .applyInPandas(_passages(least_words), "doc_id long, start long, end long, n_words long, first boolean")
