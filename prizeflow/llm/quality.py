@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from .words import hashed_words, text_buffer
 
 SAMPLE_ROWS = 10_000  # of good examples, and as many of the corpus, to fit the model on
-STEPS, RATE, DECAY = 1000, 0.03, 1e-5
+STEPS, RATE, DECAY = 1000, 0.03, 2e-3
 
 
 def _byte_kinds() -> np.ndarray:
@@ -74,7 +74,7 @@ def fit(good: np.ndarray, corpus: np.ndarray, prior: float) -> QualityModel:
     start = float(np.log(prior / (1 - prior)))
     if not len(good) or not len(corpus):
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), start)
-    mean, scale = corpus.mean(0), corpus.std(0) + 1e-2
+    mean, scale = corpus.mean(0), corpus.std(0) + 2e-2
     good, corpus = (good - mean) / scale, (corpus - mean) / scale
     x = np.zeros(FEATURES + 1)
     x[-1] = start
