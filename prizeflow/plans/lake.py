@@ -51,7 +51,27 @@ def staged_prize_rows(lines: DataFrame) -> DataFrame:
 
 def land(rows: DataFrame, path: str) -> None:
     """Appends staging rows under ``ee``/``dt`` without touching other partitions."""
-    rows.repartition("ee", "dt").write.mode("append").partitionBy("ee", "dt").parquet(path)
+    spread(rows, "ee", "dt").write.mode("append").partitionBy("ee", "dt").parquet(path)
+
+
+def spread(rows: DataFrame, *partitions: str) -> DataFrame:
+    """Brings the rows of a partition together, in several tasks where they are many."""
+    return rows.hint("rebalance", *map(F.col, partitions))
+
+
+def replace_days(rows: DataFrame, path: str, day: str, partitions: tuple[str, ...], days: list[str]) -> None:
+    """Replaces all that a table has of the given days, partitions without new rows included.
+
+    The column ``day`` is the first level of folders. A new table is written at once, an
+    existing one day by day: overwriting only the partitions that the new
+    rows fall in would leave a corrected row standing under its old ones.
+    """
+    if not path_exists(rows.sparkSession, path):
+        spread(rows, day, *partitions).write.partitionBy(day, *partitions).parquet(path)
+        return
+    for one in days:
+        of_day = rows.where(F.col(day) == one).drop(day)
+        spread(of_day, *partitions).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(f"{path}/{day}={one}")
 
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
@@ -62,8 +82,8 @@ def create_tables(spark: SparkSession, lake: str) -> None:
     """Registers the lake tables in the session catalog if absent; never drops them."""
     specs = {
         "prize_staging": (PRIZE_STAGING, ("ee", "dt")),
-        "prize_final": (PRIZE_FINAL, ("ee", "dt", "src_day")),
-        "scan_final": (SCAN_FINAL, ("ecode_id", "date_dir", "src_day")),
+        "prize_final": (PRIZE_FINAL, ("src_day", "ee", "dt")),
+        "scan_final": (SCAN_FINAL, ("src_day", "ecode_id", "date_dir")),
     }
     for name, (schema, parts) in specs.items():
         if spark.catalog.tableExists(name):
@@ -75,6 +95,14 @@ def create_tables(spark: SparkSession, lake: str) -> None:
         )
 
 
+def find_partitions(spark: SparkSession, lake: str) -> None:
+    """Makes the catalog tables that stand on this lake return what was written to it."""
+    for name in ("prize_staging", "prize_final", "scan_final"):
+        where = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()
+        if path_exists(spark, f"{lake}/{name}") and where and where.data_type.rstrip("/").endswith(f"{lake.split('://')[-1].split(':', 1)[-1]}/{name}"):
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
 def promote_prize_rows(staged: DataFrame, run_day: str) -> DataFrame:
     """One arrival day's staged prize rows, re-filed under the day of their creation time."""
     rows = staged.where(F.col("dt") == run_day).drop("dt")
@@ -86,7 +114,7 @@ def promote_prize_rows(staged: DataFrame, run_day: str) -> DataFrame:
 def write_final(rows: DataFrame, path: str, partitions: tuple[str, ...]) -> None:
     """Dynamic partition overwrite: replaces only the partitions these rows fall in."""
     (
-        rows.repartition(*partitions)
+        spread(rows, *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -147,15 +175,13 @@ def _first_day(lines: DataFrame) -> str:
 
 
 def promote_prize_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Promotes one arrival day (default: the first) to the final table; reruns it; returns its rows."""
+    """Promotes one arrival day (default: the first) to the final table; returns its rows."""
     lines = read_table(spark, root, "prize_lines")
     run_date = run_date or _first_day(lines)
     lake = new_work_dir(spark, "lake")
     staging, final = f"{lake}/prize_staging", f"{lake}/prize_final"
-    land(staged_prize_rows(lines), staging)
-    for _ in range(2):
-        write_final(promote_prize_rows(read_staging(spark, staging), run_date), final,
-                    ("ee", "dt", "src_day"))
+    land(staged_prize_rows(lines.where(F.col("src_file").startswith(f"prize/{run_date}/"))), staging)
+    replace_days(promote_prize_rows(read_staging(spark, staging), run_date), final, "src_day", ("ee", "dt"), [run_date])
     out = spark.read.schema(PRIZE_FINAL).parquet(final).where(F.col("src_day") == run_date)
     return out.groupBy("ee", "dt").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
@@ -165,9 +191,8 @@ def promote_scan_day(spark: SparkSession, root: str, run_date: str | None = None
     lines = read_table(spark, root, "scan_lines")
     run_date = run_date or _first_day(lines)
     final = f"{new_work_dir(spark, 'lake')}/scan_final"
-    for _ in range(2):
-        write_final(promote_scan_rows(scan_rows(lines), run_date), final,
-                    ("ecode_id", "date_dir", "src_day"))
+    lines = lines.where(F.col("src_file").startswith(f"scan/{run_date}/"))
+    replace_days(promote_scan_rows(scan_rows(lines), run_date), final, "src_day", ("ecode_id", "date_dir"), [run_date])
     out = spark.read.schema(SCAN_FINAL).parquet(final).where(F.col("src_day") == run_date)
     return out.groupBy("ecode_id", F.col("event_date").alias("date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
@@ -196,24 +221,20 @@ def compact_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_refile(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Re-files every arrival day of prize and scan rows by event day, compacts, reruns a day.
+    """Re-files every arrival day of prize and scan rows by event day; safe to run again.
 
-    Each run covers one arrival day; all days present are run here, then the
-    first again. Returns rows per kind, tenant and event day of the final tables.
+    Returns rows per kind, tenant and event day of the final tables.
     """
     lake = lake or new_work_dir(spark, "lake")
     prize_lines = read_table(spark, root, "prize_lines")
     scan_lines = read_table(spark, root, "scan_lines")
     create_tables(spark, lake)
-    staging = f"{lake}/prize_staging"
-    land(staged_prize_rows(prize_lines), staging)
     days = sorted(
         {r.d for r in staged_prize_rows(prize_lines).select(F.col("dt").alias("d")).distinct().collect()}
     )
     scan_days = sorted({r.d for r in scan_rows(scan_lines).select(F.col("src_day").alias("d")).distinct().collect()})
     refile_days(spark, lake, prize_lines, scan_lines, days, scan_days)
-    if days:
-        refile_days(spark, lake, prize_lines, scan_lines, days[:1], scan_days[:1])
+    find_partitions(spark, lake)
     prize = spark.read.schema(PRIZE_FINAL).parquet(f"{lake}/prize_final").select(
         F.lit("prize").alias("kind"), F.col("ecode").alias("tenant"), F.col("dt").alias("event_day")
     )
@@ -230,27 +251,20 @@ def refile_days(
     spark: SparkSession, lake: str, prize_lines: DataFrame, scan_lines: DataFrame,
     prize_days: list[str], scan_days: list[str],
 ) -> None:
-    """Promotes the given arrival days of prize and scan rows, then compacts what they touched.
+    """Promotes the given arrival days of prize and scan rows.
 
-    Several days run as one job; each day's rows still land in their own
-    ``src_day`` partitions, so rerunning any of them replaces just those.
+    Each day's rows stand under their own ``src_day``, so rerunning a day replaces
+    all of it. Files are as few and large as when compacted.
     """
-    staged = read_staging(spark, f"{lake}/prize_staging").where(F.col("dt").isin(prize_days))
+    staged = staged_prize_rows(prize_lines).where(F.col("dt").isin(prize_days))
     prize = staged.withColumn("src_day", F.col("dt")).withColumn(
         "dt", day_key(local_time("create_time"))
     )
-    write_final(prize.select(*[f.name for f in PRIZE_FINAL.fields]), f"{lake}/prize_final",
-                ("ee", "dt", "src_day"))
+    replace_days(prize.select(*[f.name for f in PRIZE_FINAL.fields]), f"{lake}/prize_final", "src_day", ("ee", "dt"), prize_days)
     scans = scan_rows(scan_lines).where(F.col("src_day").isin(scan_days))
     day = F.substring("scan_time", 1, 10)
     scans = scans.withColumns({"event_date": day, "ecode_id": F.col("ecode"), "date_dir": day})
-    write_final(scans.select(*[f.name for f in SCAN_FINAL.fields]), f"{lake}/scan_final",
-                ("ecode_id", "date_dir", "src_day"))
-    if path_exists(spark, f"{lake}/prize_final"):
-        touched = spark.read.schema(PRIZE_FINAL).parquet(f"{lake}/prize_final").where(
-            F.col("src_day").isin(prize_days)
-        ).select("ee", "dt", "src_day").distinct()
-        compact(spark, f"{lake}/prize_final", PRIZE_FINAL, ("ee", "dt", "src_day"), touched)
+    replace_days(scans.select(*[f.name for f in SCAN_FINAL.fields]), f"{lake}/scan_final", "src_day", ("ecode_id", "date_dir"), scan_days)
 
 
 # ---------------------------------------------------------------------------

@@ -5,8 +5,10 @@ than the TTL before it; dropped copies do not extend the window (arrivals at
 0, 400 and 800 s with a 600 s TTL keep 0 and 800). Neither a window function
 nor Spark's watermark deduplication gives that rule, so the state per key is
 the arrival time of the last accepted record, kept by
-``applyInPandasWithState`` and dropped by an event-time timeout once the
-watermark passes it plus the TTL. Each micro-batch hands one key's new
+``applyInPandasWithState``. It is dropped when the key has been silent for STATE_HOURS of
+processing time. There is no watermark, which would discard the records of a topic partition that
+lags behind; a record that comes in late is held against the last accepted one in
+both directions. Each micro-batch hands one key's new
 records to Python at a time, sorted by arrival.
 """
 
@@ -23,6 +25,7 @@ from ..layouts import PRIZE
 from ..sources.logs import field_count, fields
 
 DEFAULT_TTL_SECONDS = 600
+STATE_HOURS = 24
 UNIT_SECONDS = {"m": 60, "h": 3600, "d": 86400}
 
 
@@ -49,12 +52,12 @@ def _accept(ttl_us: int):
         last = state.get[0] if state.exists else None
         keep = []
         for t in micros:
-            ok = last is None or t - last >= ttl_us
+            ok = last is None or abs(t - last) >= ttl_us
             keep.append(ok)
             if ok:
-                last = int(t)
+                last = int(t) if last is None else max(last, int(t))
         state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
+        state.setTimeoutDuration(max(STATE_HOURS * 3_600_000, ttl_us // 1000))
         out = pdf[keep][["topic", "partition_no", "msg_offset", "arrived_ts", "value"]]
         if len(out):
             yield out
@@ -63,21 +66,19 @@ def _accept(ttl_us: int):
 
 
 def dedup_within_ttl(
-    records: DataFrame, key: Column, ttl: int = DEFAULT_TTL_SECONDS, delay: str | None = None
+    records: DataFrame, key: Column, ttl: int = DEFAULT_TTL_SECONDS
 ) -> DataFrame:
     """Accepted records of a stream with ``arrived_ts`` (TIMESTAMP) under the TTL rule.
 
-    The stream needs a watermark on ``arrived_ts``; pass ``delay`` to set one here.
+    A delivery repeated under one offset has the key and time of the first, so it is dropped too.
     """
     keyed = records.withColumn("_key", key)
-    if delay is not None:
-        keyed = keyed.withWatermark("arrived_ts", delay)
     return keyed.groupBy("_key").applyInPandasWithState(
         _accept(ttl * 1_000_000),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
 
 
