@@ -22,10 +22,9 @@ def get_field(text: str | Column, key: str, delimiter: str = "|") -> Column:
     parts = _parts(col(text), delimiter)
     pairs = F.filter(
         F.transform(parts, lambda p: F.split(p, "=", -1)),
-        lambda kv: (F.size(kv) == 2) & (F.get(kv, 0) == key),
+        lambda kv: (F.size(kv) == 2) & (F.get(kv, 0) == key) & (F.get(kv, 1) != ""),
     )
-    value = F.get(F.get(pairs, 0), 1)
-    return F.when(value != "", value)
+    return F.get(F.get(pairs, 0), 1)
 
 
 def set_field(text: str | Column, key: str, value: str | Column, delimiter: str = "|") -> Column:
@@ -46,8 +45,3 @@ def pack_fields(pairs: Column, delimiter: str = "|", key: str = "qualifier", val
         ),
         delimiter,
     )
-
-
-def comma_list(values: Column) -> Column:
-    """A list joined by commas, less one comma at each end."""
-    return F.regexp_replace(F.array_join(values, ","), r"^,|,$", "")

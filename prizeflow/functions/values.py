@@ -102,3 +102,11 @@ def folder_day(path: str | Column, depth: int = 1) -> Column:
 def folder_day_as_date(path: str | Column) -> Column:
     """Folder day (``yyyyMMdd``) as a DATE, NULL when the folder is not a day."""
     return F.try_to_date(folder_day(path), "yyyyMMdd")
+
+
+def of_days(src_file: str, kind: str, days: list[str]) -> Column:
+    """Whether a path lies in one of the day folders of ``kind``; a prefix test, which Parquet scans can skip by."""
+    found = F.lit(False)
+    for day in days:
+        found = found | F.col(src_file).startswith(f"{kind}/{day}/")
+    return found

@@ -9,7 +9,6 @@ independent check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.values import folder_day
 from ..layouts import Layout, PRIZE
@@ -85,8 +84,3 @@ def sql_day_key(expr: str) -> str:
 
 def folder_day_sql(expr: str = "src_file") -> str:
     return f"split_part({expr}, '/', 2)"
-
-
-def lit_columns(df: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Adds constant text columns (used for fixed labels in unions)."""
-    return df.withColumns({k: F.lit(v) for k, v in names.items()})

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.values import folder_day, money
+from ..functions.values import folder_day, money, of_days
 from ..layouts import PRIZE
 from ..operators import reports as R
 from . import reports as RS
@@ -84,7 +84,7 @@ class ReportTables:
         run_days = [d for d in run_days if d not in done]
         if not run_days:
             return []
-        todays = lines.where(folder_day("src_file").isin(run_days))
+        todays = lines.where(of_days("src_file", "prize", run_days))
         self.reports.write(report_increments(todays), run_days)
         ok = has_layout("line", PRIZE)
         audit = todays.groupBy(folder_day("src_file").alias("batch_id")).agg(
@@ -105,22 +105,21 @@ class ReportTables:
         return t.select(*OUTPUT_KEY[:-1], "measure", value.alias("value"))
 
 
-def daily_prize_reports(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Runs the nightly job for every arrival day, reruns the first day, returns the stored tables."""
+def daily_prize_reports(
+    spark: SparkSession, root: str, store: str | None = None, run_date: str | None = None
+) -> DataFrame:
+    """Runs the nightly job for one arrival day (yyyyMMdd; default: every day) and returns the stored tables."""
     lines = read_table(spark, root, "prize_lines")
-    days = arrival_days(lines)
+    days = [run_date] if run_date else arrival_days(lines)
     tables = ReportTables(spark, store or new_work_dir(spark, "reports"))
     tables.run(lines, days)
-    if days:
-        tables.run(lines, days[:1])
     return tables.totals().select(*OUTPUT_KEY[:1], *OUTPUT_KEY[1:-1], "measure", "value")
 
 
 def merge_additive(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merges per-arrival-day draw report increments into stored totals, each batch once.
 
-    Batches are applied in day order, then the first few again (the ledger
-    skips them). Totals are sums over distinct batches; ``id`` is the one the
+    Batches that the ledger lists are skipped. Totals are sums over distinct batches; ``id`` is the one the
     first batch with that key stored.
     """
     lines = read_table(spark, root, "prize_lines")
@@ -128,7 +127,6 @@ def merge_additive(spark: SparkSession, root: str, store: str | None = None) ->
     batches = BatchStore(spark, store or new_work_dir(spark, "draw-totals"), DRAW_INCREMENTS)
     increments = draw_increments(lines)
     batches.write(increments, days)
-    batches.write(increments, days[:3])
     return draw_totals(batches.read())
 
 

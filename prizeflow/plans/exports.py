@@ -46,14 +46,15 @@ def export_paged(spark: SparkSession, root: str, out: str | None = None) -> Data
     cols = [c for c in D.PRIZE_DETAIL_COLUMNS if c != "ecode"]
     (
         paged.select(*cols, "ecode", "day", "page")
-        .repartition("ecode", "day", "page")
+        .hint("rebalance", F.col("ecode"), F.col("day"), F.col("page"))
         .write.mode("overwrite")
         .option("quoteAll", True)
+        .option("escape", '"')
         .option("header", True)
         .partitionBy("ecode", "day", "page")
         .csv(path)
     )
-    back = spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
+    back = spark.read.schema(EXPORT_SCHEMA).option("header", True).option("escape", '"').csv(path)
     return back.groupBy("ecode", "day", "page").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

@@ -50,11 +50,10 @@ class SeenLedger:
 
 
 def filter_unseen(spark: SparkSession, root: str) -> DataFrame:
-    """First occurrence of each distinct valid prize line, via the ledger (run, then rerun)."""
+    """First occurrence of each distinct valid prize line, via the ledger."""
     lines = read_table(spark, root, "prize_lines").where(has_layout("line", PRIZE))
     ledger = SeenLedger(spark, new_work_dir(spark, "seen"))
     ledger.accept(lines, "all")
-    ledger.accept(lines, "all")
     return ledger.accepted()
 
 

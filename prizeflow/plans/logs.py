@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import draw_id, fingerprint, short_fingerprint
 from ..functions.timekeys import add_elapsed as _add_elapsed
 from ..functions.timekeys import add_time_keys as _add_time_keys
-from ..functions.values import cents, local_time, nullify, whole_number
+from ..functions.values import cents, local_time, nullify, of_days, whole_number
 from ..layouts import PRIZE, REWARD
-from ..sources.logs import in_day_folder, route_logs as _route_logs, tag_field_count
+from ..sources.logs import route_logs as _route_logs, tag_field_count
 from ..sources.tables import read_table
 from .common import prize_rows, sql_fields, sql_local_time
 
@@ -65,7 +67,8 @@ def route_logs(spark: SparkSession, root: str) -> DataFrame:
 def read_log_day(spark: SparkSession, root: str, run_date: str = "2024-01-02") -> DataFrame:
     """Lines of the prize files in the folder of the day before ``run_date``."""
     lines = read_table(spark, root, "prize_lines")
-    return lines.where(in_day_folder("src_file", run_date)).select(*KEY, "line")
+    day = date.fromisoformat(run_date) - timedelta(days=1)
+    return lines.where(of_days("src_file", "prize", [f"{day:%Y%m%d}"])).select(*KEY, "line")
 
 
 def add_record_keys(spark: SparkSession, root: str) -> DataFrame:

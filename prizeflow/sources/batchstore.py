@@ -77,7 +77,7 @@ class BatchStore:
         cols = [f.name for f in self.schema.fields]
         (
             rows.select(*cols)
-            .repartition(*self.partitions, "batch_id")
+            .hint("rebalance", *map(F.col, self.partitions), F.col("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partitions, "batch_id")

@@ -73,7 +73,7 @@ class CellStore:
         out = merged.select(*[f.name for f in CELL_SCHEMA.fields]).unionByName(markers)
         out = out.checkpoint()
         (
-            out.repartition("table_name", "bucket")
+            out.hint("rebalance", F.col("table_name"), F.col("bucket"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "bucket")
