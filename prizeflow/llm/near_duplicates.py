@@ -7,8 +7,8 @@ each bin, fill those still empty. Two sets agree in a bin as often as they are
 alike. Documents that agree in all bins of a band are compared on their full sets.
 
 Documents with equal sets are one class, compared once. In a band's bucket of
-few classes all pairs are compared; in a crowded one each class is compared with the smallest,
-and those that this leaves in separate components go through ``crowds``.
+few classes all pairs are compared; in a crowded one each class is compared with the smallest
+only, so links between two others may be missed there unless another band has them.
 """
 
 from __future__ import annotations
