@@ -5,9 +5,8 @@ than the TTL before it; dropped copies do not extend the window (arrivals at
 0, 400 and 800 s with a 600 s TTL keep 0 and 800). Neither a window function
 nor Spark's watermark deduplication gives that rule, so the state per key is
 the arrival time of the last accepted record, kept by
-``applyInPandasWithState``. It is dropped when the key has been silent for STATE_HOURS of
-processing time. There is no watermark, which would discard the records of a topic partition that
-lags behind; a record that comes in late is held against the last accepted one in
+``applyInPandasWithState``. It is dropped by an event-time timeout once the watermark passes it plus the TTL. The
+watermark is LATEST behind, as records behind it are discarded: a topic partition may lag by that much. A record that comes in late is held against the last accepted one in
 both directions. Each micro-batch hands one key's new
 records to Python at a time, sorted by arrival.
 """
@@ -25,7 +24,7 @@ from ..layouts import PRIZE
 from ..sources.logs import field_count, fields
 
 DEFAULT_TTL_SECONDS = 600
-STATE_HOURS = 24
+LATEST = "30 days"
 UNIT_SECONDS = {"m": 60, "h": 3600, "d": 86400}
 
 
@@ -57,7 +56,7 @@ def _accept(ttl_us: int):
             if ok:
                 last = int(t) if last is None else max(last, int(t))
         state.update((last,))
-        state.setTimeoutDuration(max(STATE_HOURS * 3_600_000, ttl_us // 1000))
+        state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
         out = pdf[keep][["topic", "partition_no", "msg_offset", "arrived_ts", "value"]]
         if len(out):
             yield out
@@ -72,13 +71,13 @@ def dedup_within_ttl(
 
     A delivery repeated under one offset has the key and time of the first, so it is dropped too.
     """
-    keyed = records.withColumn("_key", key)
+    keyed = records.withColumn("_key", key).withWatermark("arrived_ts", LATEST)
     return keyed.groupBy("_key").applyInPandasWithState(
         _accept(ttl * 1_000_000),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
+        GroupStateTimeout.EventTimeTimeout,
     )
 
 
