@@ -7,17 +7,20 @@ each bin, fill those still empty. Two sets agree in a bin as often as they are
 alike. Documents that agree in all bins of a band are compared on their full sets.
 
 Documents with equal sets are one class, compared once. In a band's bucket of
-few classes all pairs are compared; in a crowded one each class is compared with the smallest
-only, so links between two others may be missed there unless another band has them.
+few classes all pairs are compared. In a crowded one the first is compared with all others, then
+some more members are, and so on until every member had its turn; pairs that earlier links already
+connect, directly or through others, are passed over, and so are those whose shingles, counted
+by a few bits of their hashes, cannot have enough in common. The groups are those that comparing
+all pairs of each bucket gives.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -27,6 +30,9 @@ from .words import hashed_words, mix, shingles
 BANDS, BAND_BINS = 30, 5
 BINS = BANDS * BAND_BINS
 SMALL_BUCKET = 12
+TURN_GROWTH = 16  # members of a crowded bucket that have their turn, from one turn to the next
+PACK = 32  # members of a crowded bucket that are compared at once with as many others
+SPREAD = 256  # counts that bound what two sets have in common
 _SEEDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -58,16 +64,32 @@ def _digest(items: np.ndarray) -> bytes:
     return np.array([mix(items).sum(dtype=np.uint64), mix(~items).sum(dtype=np.uint64)]).tobytes()
 
 
+def shingle_spread(items: np.ndarray) -> np.ndarray:
+    """How many hashes of a set fall to each value of their lowest bits; 255 stands for any higher count."""
+    return np.minimum(np.bincount((items % np.uint64(SPREAD)).astype(np.int64), minlength=SPREAD), 255).astype(np.uint8)
+
+
+def most_common(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each set with a spread in ``x`` and each in ``y``: no fewer hashes than they share."""
+    common = np.zeros((len(x), len(y)), np.float32)
+    for k in range(1, int(min(x.max(), y.max())) + 1):  # the smaller of two counts is how many k neither is below
+        common += (x >= k).astype(np.float32) @ (y >= k).astype(np.float32).T
+        if k == 255:
+            common[(x == k).astype(np.float32) @ (y == k).astype(np.float32).T > 0] = np.inf
+    return common
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """n_shingles, a digest of the set (null: no words), and a hash for each band."""
+    """n_shingles, a digest of the set (null: no words), a hash for each band, and the set's spread."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = np.uint64(0xA0761D6478BD642F) ** np.arange(BAND_BINS, dtype=np.uint64)
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, spreads = [], [], [], []
             for items in _sets(batch.column("text"), size):
                 sizes.append(len(items))
                 digests.append(_digest(items) if len(items) else None)
+                spreads.append(shingle_spread(items).tobytes() if len(items) else None)
                 if len(items):
                     bins = fast_sketch(items).reshape(BANDS, BAND_BINS)
                     of_band = (bins * steps).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -75,11 +97,11 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 else:
                     bands.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(spreads, pa.binary())],
+                ["doc_id", "n_shingles", "digest", "bands", "spread"],
             )
 
-    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return docs.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>, spread binary")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -114,6 +136,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "items_a", "items_b").mapInArrow(confirm, "a long, b long")
 
 
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """The distinct pairs (a, b) that are similar enough; None if there are no pairs."""
+    pairs = stored(pairs.distinct(), "pairs")
+    if pairs.isEmpty():
+        return None
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    wanted = classes.select("doc_id", "digest").join(wanted, "doc_id")
+    sets = _full_sets(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"), size)
+    sets = stored(sets.join(wanted, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"]), "sets")
+    return _confirmed(pairs, sets, percent)
+
+
+def _possible(packs: DataFrame, members: int, percent: int) -> DataFrame:
+    """The pairs (a, b) between packs x and y that no links connect and whose spreads allow the similarity."""
+
+    def columns(pack: pa.StructArray) -> tuple[np.ndarray, ...]:
+        numbers = (pack.field(k).to_numpy(zero_copy_only=False) for k in ("doc_id", "component", "n_shingles", "place"))
+        return *numbers, np.frombuffer(b"".join(pack.field("spread").to_pylist()), np.uint8).reshape(-1, SPREAD)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                (doc, component, size, _, spread), (docs, components_, sizes, places, spreads) = columns(x.values), columns(y.values)
+                total = size[:, None] + sizes
+                common = np.minimum(most_common(spread, spreads), np.minimum(size[:, None], sizes))
+                fits = (component[:, None] != components_) & ((places >= members) | (docs > doc[:, None])) & (100 * common >= percent * (total - common))
+                at, to = np.nonzero(fits)
+                a.append(np.minimum(doc[at], docs[to]))
+                b.append(np.maximum(doc[at], docs[to]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    return packs.select("x", "y").mapInArrow(compare, "a long, b long")
+
+
+def _turn_pairs(crowded: DataFrame, reached: DataFrame, classes: DataFrame, members: int, percent: int) -> DataFrame:
+    """Pairs of the members whose turn it is with others of their bucket that no links connect with them yet.
+
+    ``place`` deals the members of a bucket over as many places as it has members, so about ``members`` of
+    them are below that number. Those of earlier turns were compared with all others.
+    """
+    left = crowded.where(F.col("place") >= (members // TURN_GROWTH if members > TURN_GROWTH else 0))
+    left = left.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    several = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    left = left.join(several, "bucket", "left_semi").join(classes.select("doc_id", "spread"), "doc_id")
+    pack = F.collect_list(F.struct("doc_id", "component", "n_shingles", "place", "spread"))
+    packs = stored(left.groupBy("bucket", "size", F.expr(f"place div {PACK}").alias("pack")).agg(pack.alias("y")), "packs")
+    turn = packs.where(F.col("pack") * PACK < members).select("bucket", "size", F.filter("y", lambda m: m["place"] < members).alias("x"))
+    turn = turn.where("size(x) > 0").select("bucket", "x", F.explode(F.expr(f"sequence(0, (size - 1) div {PACK})")).alias("pack"))
+    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the packs are small, the work on them isn't
+    turn, packs = (x.repartition(tasks, "bucket", "pack") for x in (turn, packs))
+    return _possible(turn.join(packs, ["bucket", "pack"]), members, percent)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by shared shingles, directly or through others.
 
@@ -129,7 +205,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     rows = stored(_sketches(docs, shingle), "sketches")
     classes = (
         rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("x")).select("digest", "x.*")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "spread")).alias("x")).select("digest", "x.*")
     )
     in_band = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = in_band.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "n_shingles")).alias("first")).where("size > 1")
@@ -141,18 +217,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     many = in_band.where(f"size > {SMALL_BUCKET}").select(F.col("first").alias("x"), F.struct("doc_id", "n_shingles").alias("y"))
     pairs = (
         few.union(many).where((F.col("x.doc_id") != F.col("y.doc_id")) & near(F.col("x.n_shingles"), F.col("y.n_shingles")))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     )
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    wanted = classes.select("doc_id", "digest").join(wanted, "doc_id")
-    sets = _full_sets(docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"), shingle)
-    sets = stored(sets.join(wanted, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id"]), "sets")
-    reached = components(_confirmed(pairs, sets, percent), "a", "b")
+    links = _linked(pairs, docs, classes, shingle, percent)
+    reached = components(pairs.limit(0) if links is None else links, "a", "b")
+
+    crowded = in_band.where(f"size > {SMALL_BUCKET}").select("bucket", "size", "doc_id", "n_shingles", F.pmod(F.xxhash64("doc_id", "bucket"), "size").alias("place"))
+    largest, members = in_band.agg(F.max("size")).first()[0] or 0, TURN_GROWTH
+    while largest > SMALL_BUCKET and members < TURN_GROWTH * largest:
+        links = _linked(_turn_pairs(crowded, reached, classes, members, percent), docs, classes, shingle, percent)
+        if links is not None:
+            reached = components(links.union(reached), "a", "b")
+        members *= TURN_GROWTH
 
     found = classes.select("digest", F.col("doc_id").alias("node")).join(reached, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return (
-        rows.drop("bands").join(found, "digest", "left")
+        rows.drop("bands", "spread").join(found, "digest", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
