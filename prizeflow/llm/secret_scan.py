@@ -31,9 +31,14 @@ class CharacterClass:
 
 
 # The first class that fits a candidate counts. Words without digits are no candidates.
+# Fewer different characters give less entropy: of random strings of WINDOW characters
+# about one in 200 stays below the limit of its alphabet.
 CLASSES = (
     CharacterClass(r"^[0-9=_/+-]+$", float("inf")),
     CharacterClass(r"^[0-9a-fA-F-]+$", 3.0),
+    CharacterClass(r"^(?=.*[2-7])([A-Z2-7]+|[a-z2-7]+)=*$", 3.28),
+    CharacterClass(r"^(?=.*[0-9])([A-Z0-9]+|[a-z0-9]+)=*$", 3.34),
+    CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+=*$", 3.58),
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.7),
 )
 # Strings that look random but are no secrets: placeholders, and checksums with their method's name.
