@@ -76,7 +76,7 @@ class EliasFano:
         todo = np.flatnonzero(values <= _U(self.top)) if self.size else np.zeros(0, np.int64)
         high = (values[todo] >> _U(self.bits)).astype(np.int64)
         zeros = ~self.ones[:]
-        gap = lambda k: _select(zeros, self.gaps_before, k)
+        gap = lambda k: _select(zeros, self.gaps_before, k)
         at = np.where(high > 0, gap(np.maximum(high - 1, 0)) - high + 1, 0)
         last = gap(high) - high
         if first is not None:

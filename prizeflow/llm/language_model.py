@@ -52,7 +52,7 @@ def _batches(docs: DataFrame) -> DataFrame:
                 held = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
                 learnt = np.repeat(~held, sizes)
                 keys, codes = np.unique(stream, return_inverse=True)
-                one = lambda x, kind=pa.binary(): pa.array([x], kind)
+                one = lambda x, kind=pa.binary(): pa.array([x], kind)
                 yield pa.RecordBatch.from_pydict({
                     "batch": one(number, pa.int64()),
                     "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
@@ -121,7 +121,7 @@ def _scores(size: float):
 
     def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = batch.iloc[0]
-        joined = lambda kind: np.concatenate([unpacked(x, np.uint64) for x in found[found["kind"] == kind].sort_values("part")["answer"]])
+        joined = lambda kind: np.concatenate([unpacked(x, np.uint64) for x in found[found["kind"] == kind].sort_values("part")["answer"]])
         codes, sizes = unpacked(row["codes"], np.uint32), unpacked(row["sizes"], np.uint32)
         which = np.unique(_pairs(unpacked_keys(row["words"])[codes]), return_inverse=True)[1]
         word = (joined("word") & ~_NEW).astype(np.float64)

@@ -89,7 +89,7 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     in_order = Window.partitionBy("source", "bucket").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("missing") - F.coalesce(F.sum("size").over(in_order), F.lit(0))
     some = F.greatest(F.lit(0), F.least("size", left))
-    taken = lambda more: (F.col("epochs") * F.col("size") + more).cast("long").alias("taken")
+    taken = lambda more: (F.col("epochs") * F.col("size") + more).cast("long").alias("taken")
     columns = [*names, "source_size", "target"]
     return rows.where(edge).select(*columns, taken(some)).union(
         rows.where(~edge).select(*columns, taken(F.when(F.col("missing") > 0, F.col("size")).otherwise(0)))

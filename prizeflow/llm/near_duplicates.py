@@ -132,7 +132,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("items").alias(f"items_{x}"))
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("items").alias(f"items_{x}"))
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "items_a", "items_b").mapInArrow(confirm, "a long, b long")
 
 
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     in_band = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = in_band.groupBy("bucket").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "n_shingles")).alias("first")).where("size > 1")
     in_band = stored(in_band.join(shared, "bucket"), "buckets")
-    near = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
+    near = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent
 
     few = in_band.where(f"size <= {SMALL_BUCKET}").groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles"))).alias("all"))
     few = few.select(F.posexplode("all").alias("at", "x"), "all").select("x", F.explode(F.expr("slice(all, at + 2, size(all))")).alias("y"))

@@ -79,8 +79,8 @@ def fit(good: np.ndarray, corpus: np.ndarray, prior: float) -> QualityModel:
     x = np.zeros(FEATURES + 1)
     x[-1] = start
     first, second = np.zeros_like(x), np.zeros_like(x)
-    chance = lambda rows: 1 / (1 + np.exp(-np.clip(rows @ x[:-1] + x[-1], -30, 30)))
-    slope = lambda rows, weight: np.append(weight @ rows, weight.sum()) / len(rows)
+    chance = lambda rows: 1 / (1 + np.exp(-np.clip(rows @ x[:-1] + x[-1], -30, 30)))
+    slope = lambda rows, weight: np.append(weight @ rows, weight.sum()) / len(rows)
     for step in range(1, STEPS + 1):
         p, u = chance(good), chance(corpus)
         if step <= STEPS // 2:  # the logistic loss leads there, the bounded one ignores outliers
@@ -105,7 +105,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, trusted: Column) -> Qualit
     """
     some = labels.where(trusted & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     prior = some.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    ids = lambda rows, good: rows.select(F.col("doc_id")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS).select("doc_id", F.lit(good).alias("good"))
+    ids = lambda rows, good: rows.select(F.col("doc_id")).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_ROWS).select("doc_id", F.lit(good).alias("good"))
     picked = ids(some.where("quality = 1"), True).union(ids(docs.where("doc_id IS NOT NULL"), False))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,15 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .collocations import collocations
 from .decontamination import benchmark_overlaps
+from .fingerprints import fingerprints, lexicon, likeness, with_next
 from .language_model import language_model_scores
 from .mixing import measured, mix_sources
 from .near_duplicates import near_duplicates
 from .quality import learn_quality, quality_scores
 from .repeated_passages import repeated_passages
 from .secret_scan import KINDS, find_secrets
+from .stored import stored
 from .token_counts import token_counts
 from .vector_neighbours import vector_neighbours
+from .whitening import identity_error, learn_whitening, whitened
 
 QUERY_STEP = 20  # every so many vector ids are a query
 TOKEN_BUDGET = 512
@@ -40,8 +44,8 @@ def document_secrets(spark: SparkSession, data_root: str) -> DataFrame:
     """
     rows = find_secrets(read_table(spark, data_root, "documents").select("doc_id", "text"))
     names = F.array(*map(F.lit, KINDS))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
     return rows.select(
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != KINDS.index("random"))), 256).alias("base_sha256"),
@@ -88,3 +92,43 @@ def benchmark_leaks(spark: SparkSession, data_root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_root: str) -> DataFrame:
     """Passages that stand in the documents more than once."""
     return repeated_passages(read_table(spark, data_root, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, data_root: str) -> DataFrame:
+    """How well fingerprints tell an edited document from an unrelated one.
+
+    The edit replaces a document's last third by the start of the next document, by falling
+    doc_id. ``near_edited`` compares it with the original, ``near_next`` the original with the next document.
+    """
+    docs = read_table(spark, data_root, "documents").select("doc_id", "text")
+    n_chars = F.coalesce(F.char_length("text"), F.lit(0))
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    rows = with_next(docs, third).withColumn("n_chars", n_chars.cast("long"))
+    edited = F.concat(F.coalesce(F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - third).cast("int")), F.lit("")), F.coalesce("next_start", F.lit("")))
+    rows = rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2(F.col("edited"), 256))
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    found = stored(fingerprints(rows, keys, {"text": "fingerprint", "edited": "edited_fingerprint"}, stored(lexicon(docs), "lexicon")), "fingerprints")
+    following = found.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    return found.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """The first eight uncorrelated components of every embedding, a row for each."""
+    rows = read_table(spark, data_root, "embeddings").select("vec_id", "embedding")
+    model = learn_whitening(rows, "embedding", 8)
+    if not model:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = stored(whitened(rows, "embedding", model).drop("embedding"), "whitened")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("pos", "whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*(F.lit(float(x)) for x in model.explained)), F.col("pos")).alias("explained"), F.lit(identity_error(found)).alias("identity_error"),
+    )
+
+
+def telling_phrases(spark: SparkSession, data_root: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words."""
+    return collocations(read_table(spark, data_root, "documents"), least=100, most=2000)

@@ -57,8 +57,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
                 data, text_at = text_buffer(part.column("text"))
                 letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 doc = np.searchsorted(at, starts, "right") - 1
-                chars = lambda x: (letters[text_at[doc] + x] - letters[text_at[doc]]).astype(np.uint32)
-                one = lambda x, kind=pa.binary(): pa.array([x], kind)
+                chars = lambda x: (letters[text_at[doc] + x] - letters[text_at[doc]]).astype(np.uint32)
+                one = lambda x, kind=pa.binary(): pa.array([x], kind)
                 yield pa.RecordBatch.from_pydict({
                     "batch": one(number, pa.int64()),
                     "doc_ids": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
@@ -102,7 +102,7 @@ def _passages(least: int):
         start = np.flatnonzero(edge)
         if not len(start):
             start = np.zeros(0, np.int64)
-        total = lambda x: np.add.reduceat(x, start) if len(start) else start
+        total = lambda x: np.add.reduceat(x, start) if len(start) else start
         last = np.append(start[1:], len(codes))[: len(start)] - 1
         words = total(sizes)
         keep = np.flatnonzero(again[start] & (words >= least) & (2 * total(np.where(sizes >= TELLING, sizes, 0)) >= np.minimum(words, least)))

@@ -69,8 +69,8 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     and the sum of n * log2(n) over them, which one character changes in one place.
     """
     size = F.least(F.char_length(value), F.lit(window))
-    weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    code = lambda at: F.ascii(F.substr(value, at, F.lit(1))) - 32
+    weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
+    code = lambda at: F.ascii(F.substr(value, at, F.lit(1))) - 32
 
     def change(state: Column, at: Column, by: int) -> Column:
         place = code(at)
@@ -134,5 +134,5 @@ def redacted(docs: DataFrame, mark: str = "[secret]", text: str = "text") -> Dat
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], kept).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(value, state["at"] + 1))
+    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substr(value, state["at"] + 1))
     return rows.withColumn(text, F.when(F.size("secrets") > 0, F.aggregate("secrets", start, cut, rest)).otherwise(value)).drop("secrets")

@@ -188,12 +188,12 @@ def vector_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
     )
     n, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-asked // QUERY_ROWS))
-    dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")
+    dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")
     index = rows.drop("asks").withColumn("shard", dealt(shards, 1)).groupBy("width", "shard").applyInPandas(
         _index, "width int, shard int, longest double, start int, ids binary, which binary, vectors binary, points binary, links binary"
     )
     index = stored(index, "graphs")
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     queries = rows.where("asks").select("width", "vec_id", "embedding", dealt(blocks, 2).alias("block"), numbers(shards).alias("shard"))
     found = (
         index.withColumn("block", numbers(blocks)).groupBy("width", "shard", "block")
