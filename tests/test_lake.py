@@ -22,7 +22,7 @@ def root(spark, path, created):
 def test_running_again_replaces_whole_days(spark, tmp_path):
     lake = str(tmp_path / "lake")
     first = root(spark, tmp_path / "a", [(2, "2024-01-01"), (2, "2024-01-01"), (3, "2024-01-02")])
-    run = lambda source: {(r.kind, r.event_day): r.rows for r in daily_refile(spark, source, lake).collect()}
+    run = lambda source: {(r.kind, r.event_day): r.rows for r in daily_refile(spark, source, lake).collect()}
     expected = {("prize", "20240101"): 2, ("prize", "20240102"): 1, ("scan", "2024-01-01"): 1}
     assert run(first) == expected and run(first) == expected
     corrected = root(spark, tmp_path / "b", [(2, "2023-12-31")])  # the day comes again with one row, dated anew
