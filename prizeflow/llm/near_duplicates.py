@@ -171,21 +171,29 @@ def _possible(packs: DataFrame, members: int, percent: int) -> DataFrame:
     return packs.select("x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _turn_pairs(crowded: DataFrame, reached: DataFrame, classes: DataFrame, members: int, percent: int) -> DataFrame:
+def _open_buckets(crowded: DataFrame, reached: DataFrame, least: int) -> DataFrame:
+    """Members from place ``least`` on of buckets in which links leave several components, with their component.
+
+    Components only grow, so a bucket that is left out here stays out.
+    """
+    left = crowded.drop("component").where(F.col("place") >= least).join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    left = left.withColumn("component", F.coalesce("component", "doc_id"))
+    several = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    return stored(left.join(several, "bucket", "left_semi"), "open-buckets")
+
+
+def _turn_pairs(left: DataFrame, classes: DataFrame, members: int, percent: int) -> DataFrame:
     """Pairs of the members whose turn it is with others of their bucket that no links connect with them yet.
 
     ``place`` deals the members of a bucket over as many places as it has members, so about ``members`` of
     them are below that number. Those of earlier turns were compared with all others.
     """
-    left = crowded.where(F.col("place") >= (members // TURN_GROWTH if members > TURN_GROWTH else 0))
-    left = left.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    several = left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    left = left.join(several, "bucket", "left_semi").join(classes.select("doc_id", "spread"), "doc_id")
+    left = left.join(classes.select("doc_id", "spread"), "doc_id")
     pack = F.collect_list(F.struct("doc_id", "component", "n_shingles", "place", "spread"))
     packs = stored(left.groupBy("bucket", "size", F.expr(f"place div {PACK}").alias("pack")).agg(pack.alias("y")), "packs")
     turn = packs.where(F.col("pack") * PACK < members).select("bucket", "size", F.filter("y", lambda m: m["place"] < members).alias("x"))
     turn = turn.where("size(x) > 0").select("bucket", "x", F.explode(F.expr(f"sequence(0, (size - 1) div {PACK})")).alias("pack"))
-    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the packs are small, the work on them isn't
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # the packs are small, the work on them isn't
     turn, packs = (x.repartition(tasks, "bucket", "pack") for x in (turn, packs))
     return _possible(turn.join(packs, ["bucket", "pack"]), members, percent)
 
@@ -225,7 +233,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     crowded = in_band.where(f"size > {SMALL_BUCKET}").select("bucket", "size", "doc_id", "n_shingles", F.pmod(F.xxhash64("doc_id", "bucket"), "size").alias("place"))
     largest, members = in_band.agg(F.max("size")).first()[0] or 0, TURN_GROWTH
     while largest > SMALL_BUCKET and members < TURN_GROWTH * largest:
-        links = _linked(_turn_pairs(crowded, reached, classes, members, percent), docs, classes, shingle, percent)
+        crowded = _open_buckets(crowded, reached, members // TURN_GROWTH if members > TURN_GROWTH else 0)
+        if crowded.isEmpty():
+            break
+        links = _linked(_turn_pairs(crowded, classes, members, percent), docs, classes, shingle, percent)
         if links is not None:
             reached = components(links.union(reached), "a", "b")
         members *= TURN_GROWTH
