@@ -66,28 +66,28 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits for each character, of any ``window`` characters in a row.
 
     A string with fewer characters is one window. The state holds a count for each printable character
-    and the sum of n * log2(n) over them, which one character changes in one place.
+    and the sum of n * log2(n) over them, which one character changes in one place. Each step gets
+    the characters that enter and leave, so the work grows with the string's length and not its square.
     """
-    size = F.least(F.char_length(value), F.lit(window))
     weight = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-    code = lambda at: F.ascii(F.substr(value, at, F.lit(1))) - 32
+    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c) - 32)
+    leaving = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
+    moves = F.filter(F.zip_with(codes, leaving, lambda a, b: F.struct(a.alias("enters"), b.alias("leaves"))), lambda m: m["enters"].isNotNull())
 
-    def change(state: Column, at: Column, by: int) -> Column:
-        place = code(at)
+    def change(state: Column, place: Column, by: int) -> Column:
         n = F.get(state["counts"], place)
         counts = F.transform(state["counts"], lambda x, k: F.when(k == place, x + by).otherwise(x))
-        return F.struct(counts.alias("counts"), (state["sum"] + weight(n + by) - weight(n)).alias("sum"), state["least"].alias("least"))
+        return F.struct(counts.alias("counts"), (state["sum"] + weight(n + by) - weight(n)).alias("sum"), (state["size"] + by).alias("size"), state["least"].alias("least"))
 
-    def step(state: Column, at: Column) -> Column:
-        state = change(state, at, 1)
-        return F.when(at > size, _lowest(change(state, at - size, -1))).when(at == size, _lowest(state)).otherwise(state)
+    def step(state: Column, move: Column) -> Column:
+        state = change(state, move["enters"], 1)
+        return F.when(move["leaves"].isNotNull(), _lowest(change(state, move["leaves"], -1))).when(state["size"] == window, _lowest(state)).otherwise(state)
 
     def _lowest(state: Column) -> Column:
-        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), F.least(state["least"], state["sum"]).alias("least"))
+        return F.struct(state["counts"].alias("counts"), state["sum"].alias("sum"), state["size"].alias("size"), F.least(state["least"], state["sum"]).alias("least"))
 
-    start = F.struct(F.array_repeat(F.lit(0), 96).alias("counts"), F.lit(0.0).alias("sum"), F.lit(float("inf")).alias("least"))
-    places = F.sequence(F.lit(1), F.char_length(value))
-    return F.aggregate(places, start, step, lambda state: F.log2(size.cast("double")) - state["least"] / size)
+    start = F.struct(F.array_repeat(F.lit(0), 96).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("size"), F.lit(float("inf")).alias("least"))
+    return F.aggregate(moves, start, step, lambda state: F.log2(state["size"].cast("double")) - F.least(state["least"], state["sum"]) / state["size"])
 
 
 def _random(text: Column) -> Column:
