@@ -74,9 +74,7 @@ def _batches(docs: DataFrame) -> DataFrame:
                 last = np.ones(len(words), bool)
                 last[:-1] = marks[begin[1:]] > marks[end[:-1]]
                 last[at[1:][at[1:] > 0] - 1] = True
-                keys, first, codes, counts = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
-                pairs, pair_counts = np.unique(_chained([words[:-1], words[1:]])[~last[:-1]], return_counts=True)
-                every, given = totals([keys, pairs], [counts, pair_counts])
+                keys, first, codes = np.unique(words, return_index=True, return_inverse=True)
                 in_lang = np.array(langs, object)[np.searchsorted(at, first, "right") - 1] if len(first) else np.zeros(0, object)
                 one = lambda x, kind=pa.binary(): pa.array([x], kind)
                 yield pa.RecordBatch.from_pydict({
@@ -86,16 +84,38 @@ def _batches(docs: DataFrame) -> DataFrame:
                     "words": one(packed_keys(keys)),
                     "texts": one(_cut(data, begin[first], (end - begin)[first]).to_pylist(), pa.list_(pa.string())),
                     "langs": one(list(in_lang), pa.list_(pa.string())),
-                    "keys": one(packed_keys(every)),
-                    "given": one(packed(given.astype(np.uint32))),
+                    "size": one(len(words), pa.int64()),
                 })
                 number += 1
 
     return docs.mapInArrow(
-        read, "batch long, codes binary, last binary, words binary, texts array<string>, langs array<string>, keys binary, given binary"
+        read, "batch long, codes binary, last binary, words binary, texts array<string>, langs array<string>, size long"
     )
 
 
+def _opened(words: bytes, codes: bytes, last: bytes) -> tuple[np.ndarray, ...]:
+    """A batch's distinct words, all of its words in order, and the places of those that another follows."""
+    keys, codes = unpacked_keys(words), unpacked(codes, np.uint32)
+    ends = np.unpackbits(np.frombuffer(last, np.uint8), count=len(codes)).astype(bool)
+    return keys, keys[codes], np.flatnonzero(~ends[:-1])
+
+
+def _requests(batches: DataFrame) -> DataFrame:
+    """How often each batch has its words and pairs of words."""
+
+    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for number, *packs in zip(*(batch.column(c) for c in ("batch", "words", "codes", "last"))):
+                keys, words, places = _opened(*(x.as_py() for x in packs))
+                pairs, counts = np.unique(_chained([words[places], words[places + 1]]), return_counts=True)
+                every, given = totals([keys, pairs], [np.bincount(np.searchsorted(keys, words), minlength=len(keys)), counts])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number.as_py()], pa.int64()), pa.array([packed_keys(every)], pa.binary()), pa.array([packed(given.astype(np.uint32))], pa.binary())], ["batch", "keys", "given"]
+                )
+
+    return batches.select("batch", "words", "codes", "last").mapInArrow(read, "batch long, keys binary, given binary")
+
+
 def _sums(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.ndarray]:
     every, counts = totals(keys, given)
     new, out = np.ones(len(every), bool), []
@@ -114,20 +134,17 @@ def _followed(least: int, crowded: int, parts: int):
 
     def follow(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = batch.iloc[0]
-        keys = unpacked_keys(row["words"])
-        codes = unpacked(row["codes"], np.uint32)
-        words = keys[codes]
-        last = np.unpackbits(np.frombuffer(row["last"], np.uint8), count=len(words)).astype(bool)
-        every = unpacked_keys(row["keys"])
+        keys, words, places = _opened(row["words"], row["codes"], row["last"])
+        pairs = _chained([words[places], words[places + 1]])
+        every = np.unique(np.concatenate([keys, pairs]))
         answer = np.concatenate([unpacked(x, np.uint64) for x in found.sort_values("part")["answer"]]) if len(found) else np.zeros(0, np.uint64)
         count = (answer & ~_FIRST).astype(np.int64)
         at = np.searchsorted(every, keys)
         own = np.flatnonzero((answer[at] >= _FIRST) & (count[at] >= least)) if len(at) else at
         out = [pd.DataFrame({"lang": np.asarray(row["langs"], object)[own], "text": np.asarray(row["texts"], object)[own], "words": [[x] for x in keys[own].view(np.int64)], "count": count[at][own]})]
 
-        places = np.flatnonzero(~last[:-1])
         pair = np.zeros(len(words) + LONGEST, np.int64)
-        where = np.searchsorted(every, _chained([words[places], words[places + 1]]))
+        where = np.searchsorted(every, pairs)
         pair[places] = count[where]
         first = np.zeros(len(every), bool)
         first[where] = (answer[where] >= _FIRST) & (count[where] >= least)
@@ -214,11 +231,11 @@ def phrase_counts(docs: DataFrame, least: int, crowded: int = CROWDED) -> tuple[
     """
     docs = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     batches = stored(_batches(docs), "phrase-words")
-    size = batches.agg(F.sum(F.length("keys") / 8), F.sum(F.length("codes") / 4)).first()
-    sums = answers(batches, size[0] or 0, _sums)
-    parts = int((size[1] or 0) // TOKENS_IN_PART) * 4 + 4
+    size = batches.agg(F.sum("size")).first()[0] or 0
+    sums = answers(_requests(batches), size // 2, _sums)
+    parts = size // TOKENS_IN_PART * 4 + 4
     found = (
-        batches.drop("given").groupBy("batch").cogroup(sums.groupBy("batch"))
+        batches.drop("size").groupBy("batch").cogroup(sums.groupBy("batch"))
         .applyInPandas(_followed(least, crowded, parts), _FOUND)
     )
     found = stored(found, "phrase-suffixes")
