@@ -72,18 +72,18 @@ def scan_code_counts(scans: DataFrame, first_sex: DataFrame) -> DataFrame:
     )
 
 
-def member_points_summary(points: DataFrame, ranges: DataFrame) -> DataFrame:
+def member_points_summary(points: DataFrame, ranges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Points and rows per tenant, day, activity, source and region of the member's address.
 
     Identical lines count once. The region comes from the address range holding
-    the member's dotted address (NULL when none does).
+    the member's dotted address (NULL when none does). ``by`` names columns to group by first.
     """
     located = range_lookup(points, dotted_to_number("ip"), ranges, ["province", "city", "district"])
     day = day_text(local_time("time"))
     score = F.coalesce(cents("score"), F.lit(0).cast("decimal(28,8)"))
     return (
         located.groupBy(
-            "ecode", day.alias("date"), "activity_id", "source", "province", "city", "district"
+            *by, "ecode", day.alias("date"), "activity_id", "source", "province", "city", "district"
         )
         .agg(
             F.sum(score).cast("double").alias("count"),

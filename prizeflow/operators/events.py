@@ -39,3 +39,25 @@ def flatten_properties(events: DataFrame, keep: tuple[str, ...] = ("event_id", "
     return events.select(*keep, F.explode(as_map).alias("key", "v")).select(
         *keep, "key", F.to_json("v").alias("value")
     )
+
+
+def current_properties(events: DataFrame) -> DataFrame:
+    """The properties that each entity has after its $set, $unset and $delete events.
+
+    Only the last word on each property counts, and only if it is a $set that no $delete of the entity follows. Both are
+    maxima, so an entity with very many events is no single task's work. Events follow each other by time, then by
+    creation time, id, name and properties; what is missing or can't be read comes first. Events at an unreadable time don't count.
+    """
+    at, created = (F.try_to_timestamp(c, F.lit(ZONED_TIME)) for c in ("event_time", "creation_time"))
+    entity = ["entity_type", "entity_id"]
+    events = events.where(F.col("event").isin(*SPECIAL_EVENTS)).select(
+        *entity, "event", "properties", F.struct(at.alias("at"), created.alias("created"), "event_id", "event", "properties").alias("order")
+    ).where("order.at IS NOT NULL")
+    words = flatten_properties(events.where("event != '$delete'"), (*entity, "event", "order"))
+    last = words.groupBy(*entity, "key").agg(F.max(F.struct("order", "event", "value")).alias("last"))
+    deleted = events.where("event = '$delete'").groupBy(*entity).agg(F.max("order").alias("deleted"))
+    return (
+        last.where("last.event = '$set'").join(deleted, entity, "left")
+        .where(F.col("deleted").isNull() | (F.col("last.order") > F.col("deleted")))
+        .select(*entity, "key", "last.value", F.col("last.order.at").alias("set_at"))
+    )

@@ -107,6 +107,11 @@ def flatten_properties(spark: SparkSession, root: str) -> DataFrame:
     return V.flatten_properties(read_table(spark, root, "entity_events"))
 
 
+def current_entity_properties(spark: SparkSession, root: str) -> DataFrame:
+    """The properties that each entity has now, with the time of the event that set them."""
+    return V.current_properties(read_table(spark, root, "entity_events"))
+
+
 def rewrite_packed_fields(
     spark: SparkSession, root: str, table: str = "user_scores", key: str = "hyd", new_value: str = "0"
 ) -> DataFrame:

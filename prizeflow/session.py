@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clock, adaptive execution with skew-join
 # splitting, dynamic partition overwrite (so a rerun replaces only the
-# partitions it writes), and Arrow for the steps in Python, in batches small enough
+# partitions it writes), the last value of a JSON key that is repeated, and Arrow for the steps in Python, in batches small enough
 # for a task to hold a few arrays of their size.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +25,7 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
