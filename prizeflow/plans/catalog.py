@@ -61,6 +61,49 @@ def daily_reward_refile(
     return rows.groupBy(F.col("ecode").alias("ee"), "dt").agg(F.count("*").alias("rows"), F.count_distinct("logid").alias("distinct_logids"))
 
 
+def _promoted_day(spark: SparkSession, root: str, log: str, run_date: str | None, path: str | None, database: str | None) -> DataFrame:
+    """Stages and promotes one arrival day, by default the first; returns what the final table has of it."""
+    lake, rows = open_lake(spark, path, database), arrived_rows(spark, root, log)
+    run_date = run_date or rows.agg(F.min(ARRIVAL)).first()[0]
+    staging, final = lake_tables()[log]
+    lake.file_days(rows, staging, [run_date])
+    lake.promote(log, [run_date])
+    return lake.rows(final).where(F.col(ARRIVAL) == run_date)
+
+
+def promote_prize_day(
+    spark: SparkSession, root: str, run_date: str | None = None, path: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Files the prize rows that arrived on ``run_date`` (yyyyMMdd) by their creation day; running again replaces them."""
+    rows = _promoted_day(spark, root, "prize", run_date, path, database)
+    return rows.groupBy(F.col("ecode").alias("ee"), "dt").agg(F.count("*").alias("rows"))
+
+
+def promote_scan_day(
+    spark: SparkSession, root: str, run_date: str | None = None, path: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Files the scans that arrived on ``run_date`` (yyyy-MM-dd) by the day in their scan time; running again replaces them."""
+    rows = _promoted_day(spark, root, "scan", run_date, path, database)
+    return rows.groupBy(F.col("ecode").alias("ecode_id"), F.substring("scan_time", 1, 10).alias("date")).agg(F.count("*").alias("rows"))
+
+
+def daily_refile(
+    spark: SparkSession, root: str, run_date: str | None = None, path: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Files the prize and scan rows that arrived on ``run_date`` (yyyyMMdd; default: each day there is) by event day.
+
+    Partitions that get rows are written anew and thereby compacted. Returns the final tables' rows by kind, tenant and event day.
+    """
+    lake, out = open_lake(spark, path, database), []
+    for log, event_day in (("prize", F.col("dt")), ("scan", F.substring("scan_time", 1, 10))):
+        day = run_date if log == "prize" or not run_date else f"{run_date[:4]}-{run_date[4:6]}-{run_date[6:]}"
+        staging, final = lake_tables()[log]
+        lake.file_days(arrived_rows(spark, root, log), staging, [day] if day else None)
+        lake.promote(log, [day] if day else None)
+        out.append(spark.table(lake.sql_name(final)).select(F.lit(log).alias("kind"), F.col("ecode").alias("tenant"), event_day.alias("event_day")))
+    return out[0].union(out[1]).groupBy("kind", "tenant", "event_day").agg(F.count("*").alias("rows"))
+
+
 CREATE_TABLES_SQL = """
 WITH p AS (SELECT string_split(line, '|')[5] AS tenant FROM prize_lines WHERE len(string_split(line, '|')) = 42),
 s AS (SELECT string_split(line, '|')[5] AS tenant FROM scan_lines WHERE len(string_split(line, '|')) = 23),
@@ -81,3 +124,31 @@ SELECT f[5] AS ee,
        count(*) AS rows, count(DISTINCT f[3]) AS distinct_logids
 FROM r GROUP BY ALL
 """
+
+_PRIZE_DAY = r"""
+CASE WHEN regexp_matches(f[28], '^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\s*$')
+     THEN strftime(TRY_CAST(f[28] AS TIMESTAMP), '%Y%m%d') END"""
+
+PROMOTE_PRIZE_DAY_SQL = f"""
+WITH p AS (SELECT string_split(line, '|') AS f, src_file FROM prize_lines
+           WHERE len(string_split(line, '|')) = 42
+             AND split_part(src_file, '/', 2) = (SELECT min(split_part(src_file, '/', 2)) FROM prize_lines))
+SELECT f[5] AS ee, {_PRIZE_DAY} AS dt, CAST(count(*) AS BIGINT) AS rows FROM p GROUP BY ALL
+"""
+
+PROMOTE_SCAN_DAY_SQL = """
+WITH p AS (SELECT string_split(line, '|') AS f FROM scan_lines
+           WHERE len(string_split(line, '|')) = 23
+             AND split_part(src_file, '/', 2) = (SELECT min(split_part(src_file, '/', 2)) FROM scan_lines))
+SELECT f[5] AS ecode_id, substr(f[11], 1, 10) AS date, CAST(count(*) AS BIGINT) AS rows
+FROM p GROUP BY ALL
+"""
+
+DAILY_REFILE_SQL = f"""
+WITH p AS (SELECT string_split(line, '|') AS f FROM prize_lines WHERE len(string_split(line, '|')) = 42),
+s AS (SELECT string_split(line, '|') AS f FROM scan_lines WHERE len(string_split(line, '|')) = 23)
+SELECT 'prize' AS kind, f[5] AS tenant, {_PRIZE_DAY} AS event_day, CAST(count(*) AS BIGINT) AS rows
+FROM p GROUP BY ALL
+UNION ALL
+SELECT 'scan', f[5], substr(f[11], 1, 10), CAST(count(*) AS BIGINT) FROM s GROUP BY ALL
+"""

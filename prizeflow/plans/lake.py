@@ -1,12 +1,7 @@
-"""The partitioned Parquet lake: landing, daily re-filing by event day, and compaction.
-
-Staging tables are partitioned by tenant (``ee``) and arrival day (``dt``).
-The daily re-filing job moves one arrival day's rows to final tables
-partitioned by their own event day. Final tables keep the arrival day as a
-third partition level, so a rerun of a day replaces exactly that day's rows
-(dynamic partition overwrite) and never touches other days. Partition values
-are read back with an explicit schema, so tenant codes such as ``007`` stay
-text.
+"""Staged prize rows by tenant (``ee``) and arrival day (``dt``): landing, and compaction.
+
+Partition values are read back with an explicit schema, so tenant codes such as ``007`` stay text.
+The tables that stand in the catalog, and their daily jobs, are in ``plans.catalog``.
 """
 
 from __future__ import annotations
@@ -15,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.values import day_key, folder_day, local_time
-from ..layouts import PRIZE, SCAN
+from ..functions.values import folder_day
+from ..layouts import PRIZE
 from ..session import new_work_dir
-from ..sources.batchstore import path_exists
 from ..sources.logs import has_layout, parse_layout
 from ..sources.tables import read_table
 
@@ -28,19 +22,7 @@ PRIZE_STAGING = T.StructType(
     + [T.StructField("ee", T.StringType()), T.StructField("dt", T.StringType())]
 )
 
-PRIZE_FINAL = T.StructType(
-    PRIZE_STAGING.fields[:-2]
-    + [T.StructField("ee", T.StringType()), T.StructField("dt", T.StringType()),
-       T.StructField("src_day", T.StringType())]
-)
-
-SCAN_FINAL = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in SCAN.columns]
-    + [T.StructField("event_date", T.StringType()),
-       T.StructField("ecode_id", T.StringType()), T.StructField("date_dir", T.StringType()),
-       T.StructField("src_day", T.StringType())]
-)
+SMALL_FILE = 64 << 20
 
 
 def staged_prize_rows(lines: DataFrame) -> DataFrame:
@@ -59,58 +41,10 @@ def spread(rows: DataFrame, *partitions: str) -> DataFrame:
     return rows.hint("rebalance", *map(F.col, partitions))
 
 
-def replace_days(rows: DataFrame, path: str, day: str, partitions: tuple[str, ...], days: list[str]) -> None:
-    """Replaces all that a table has of the given days, partitions without new rows included.
-
-    The column ``day`` is the first level of folders. A new table is written at once, an
-    existing one day by day: overwriting only the partitions that the new
-    rows fall in would leave a corrected row standing under its old ones.
-    """
-    if not path_exists(rows.sparkSession, path):
-        spread(rows, day, *partitions).write.partitionBy(day, *partitions).parquet(path)
-        return
-    for one in days:
-        of_day = rows.where(F.col(day) == one).drop(day)
-        spread(of_day, *partitions).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(f"{path}/{day}={one}")
-
-
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRIZE_STAGING).parquet(path)
 
 
-def create_tables(spark: SparkSession, lake: str) -> None:
-    """Registers the lake tables in the session catalog if absent; never drops them."""
-    specs = {
-        "prize_staging": (PRIZE_STAGING, ("ee", "dt")),
-        "prize_final": (PRIZE_FINAL, ("src_day", "ee", "dt")),
-        "scan_final": (SCAN_FINAL, ("src_day", "ecode_id", "date_dir")),
-    }
-    for name, (schema, parts) in specs.items():
-        if spark.catalog.tableExists(name):
-            continue
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
-            f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{lake}/{name}'"
-        )
-
-
-def find_partitions(spark: SparkSession, lake: str) -> None:
-    """Makes the catalog tables that stand on this lake return what was written to it."""
-    for name in ("prize_staging", "prize_final", "scan_final"):
-        where = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()
-        if path_exists(spark, f"{lake}/{name}") and where and where.data_type.rstrip("/").endswith(f"{lake.split('://')[-1].split(':', 1)[-1]}/{name}"):
-            spark.sql(f"MSCK REPAIR TABLE {name}")
-
-
-def promote_prize_rows(staged: DataFrame, run_day: str) -> DataFrame:
-    """One arrival day's staged prize rows, re-filed under the day of their creation time."""
-    rows = staged.where(F.col("dt") == run_day).drop("dt")
-    return rows.withColumns(
-        {"dt": day_key(local_time("create_time")), "src_day": F.lit(run_day)}
-    )
-
-
 def write_final(rows: DataFrame, path: str, partitions: tuple[str, ...]) -> None:
     """Dynamic partition overwrite: replaces only the partitions these rows fall in."""
     (
@@ -122,37 +56,24 @@ def write_final(rows: DataFrame, path: str, partitions: tuple[str, ...]) -> None
     )
 
 
-def scan_rows(lines: DataFrame) -> DataFrame:
-    rows = parse_layout(lines.where(has_layout("line", SCAN)), SCAN, keep=("src_file", "line_no"))
-    return rows.withColumn("src_day", folder_day("src_file"))
-
-
-def promote_scan_rows(scans: DataFrame, run_day: str) -> DataFrame:
-    """One arrival folder's scans under (tenant, first 10 characters of scanTime), unchecked.
-
-    The day prefix is kept as a data column too: an empty partition value
-    would read back as NULL.
-    """
-    rows = scans.where(F.col("src_day") == run_day)
-    day = F.substring("scan_time", 1, 10)
-    return rows.withColumns(
-        {"event_date": day, "ecode_id": F.col("ecode"), "date_dir": day}
-    )
+def crowded_partitions(rows: DataFrame, partitions: tuple[str, ...], small: int) -> DataFrame:
+    """Partitions with several files that are smaller than ``small`` bytes on average."""
+    files = rows.select(*partitions, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
+    return files.groupBy(*partitions).agg(F.count("*").alias("files"), F.avg("size").alias("size")).where((F.col("files") > 1) & (F.col("size") < small)).select(*partitions)
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...],
-            touched: DataFrame | None = None) -> None:
-    """Rewrites partitions into one file each, rows unchanged.
+def compact(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], small: int = SMALL_FILE) -> None:
+    """Rewrites partitions of several small files into fewer, rows unchanged; others are not read.
 
     A staged copy (a checkpoint in the shared folder) is taken first, since
-    the table being overwritten is also the input. Only partitions listed in
-    ``touched`` (all by default) are rewritten.
+    the table being overwritten is also the input.
     """
     rows = spark.read.schema(schema).parquet(path)
-    if touched is not None:
-        rows = rows.join(F.broadcast(touched), list(touched.columns), "left_semi")
-    staged = rows.checkpoint()
-    write_final(staged, path, partitions)
+    crowded = crowded_partitions(rows, partitions, small).toDF(*(f"_{c}" for c in partitions))
+    same = F.lit(True)
+    for c in partitions:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    write_final(rows.join(crowded, same, "left_semi").checkpoint(), path, partitions)
 
 
 # ---------------------------------------------------------------------------
@@ -170,35 +91,6 @@ def land_partitioned(spark: SparkSession, root: str, lake: str | None = None) ->
     )
 
 
-def _first_day(lines: DataFrame) -> str:
-    return lines.select(F.min(folder_day("src_file")).alias("d")).first().d
-
-
-def promote_prize_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Promotes one arrival day (default: the first) to the final table; returns its rows."""
-    lines = read_table(spark, root, "prize_lines")
-    run_date = run_date or _first_day(lines)
-    lake = new_work_dir(spark, "lake")
-    staging, final = f"{lake}/prize_staging", f"{lake}/prize_final"
-    land(staged_prize_rows(lines.where(F.col("src_file").startswith(f"prize/{run_date}/"))), staging)
-    replace_days(promote_prize_rows(read_staging(spark, staging), run_date), final, "src_day", ("ee", "dt"), [run_date])
-    out = spark.read.schema(PRIZE_FINAL).parquet(final).where(F.col("src_day") == run_date)
-    return out.groupBy("ee", "dt").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-
-
-def promote_scan_day(spark: SparkSession, root: str, run_date: str | None = None) -> DataFrame:
-    """Promotes one scan arrival folder (yyyy-MM-dd; default: the first) to the final scan table."""
-    lines = read_table(spark, root, "scan_lines")
-    run_date = run_date or _first_day(lines)
-    final = f"{new_work_dir(spark, 'lake')}/scan_final"
-    lines = lines.where(F.col("src_file").startswith(f"scan/{run_date}/"))
-    replace_days(promote_scan_rows(scan_rows(lines), run_date), final, "src_day", ("ecode_id", "date_dir"), [run_date])
-    out = spark.read.schema(SCAN_FINAL).parquet(final).where(F.col("src_day") == run_date)
-    return out.groupBy("ecode_id", F.col("event_date").alias("date")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
-    )
-
-
 def row_hash_summary(rows: DataFrame) -> DataFrame:
     """Rows and the sum of a 64-bit hash of (src_file, line_no) per partition."""
     return rows.groupBy("ee", "dt").agg(
@@ -220,53 +112,6 @@ def compact_partitions(spark: SparkSession, root: str) -> DataFrame:
     return row_hash_summary(read_staging(spark, path))
 
 
-def daily_refile(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Re-files every arrival day of prize and scan rows by event day; safe to run again.
-
-    Returns rows per kind, tenant and event day of the final tables.
-    """
-    lake = lake or new_work_dir(spark, "lake")
-    prize_lines = read_table(spark, root, "prize_lines")
-    scan_lines = read_table(spark, root, "scan_lines")
-    create_tables(spark, lake)
-    days = sorted(
-        {r.d for r in staged_prize_rows(prize_lines).select(F.col("dt").alias("d")).distinct().collect()}
-    )
-    scan_days = sorted({r.d for r in scan_rows(scan_lines).select(F.col("src_day").alias("d")).distinct().collect()})
-    refile_days(spark, lake, prize_lines, scan_lines, days, scan_days)
-    find_partitions(spark, lake)
-    prize = spark.read.schema(PRIZE_FINAL).parquet(f"{lake}/prize_final").select(
-        F.lit("prize").alias("kind"), F.col("ecode").alias("tenant"), F.col("dt").alias("event_day")
-    )
-    scan = spark.read.schema(SCAN_FINAL).parquet(f"{lake}/scan_final").select(
-        F.lit("scan").alias("kind"), F.col("ecode").alias("tenant"),
-        F.col("event_date").alias("event_day"),
-    )
-    return prize.unionByName(scan).groupBy("kind", "tenant", "event_day").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows")
-    )
-
-
-def refile_days(
-    spark: SparkSession, lake: str, prize_lines: DataFrame, scan_lines: DataFrame,
-    prize_days: list[str], scan_days: list[str],
-) -> None:
-    """Promotes the given arrival days of prize and scan rows.
-
-    Each day's rows stand under their own ``src_day``, so rerunning a day replaces
-    all of it. Files are as few and large as when compacted.
-    """
-    staged = staged_prize_rows(prize_lines).where(F.col("dt").isin(prize_days))
-    prize = staged.withColumn("src_day", F.col("dt")).withColumn(
-        "dt", day_key(local_time("create_time"))
-    )
-    replace_days(prize.select(*[f.name for f in PRIZE_FINAL.fields]), f"{lake}/prize_final", "src_day", ("ee", "dt"), prize_days)
-    scans = scan_rows(scan_lines).where(F.col("src_day").isin(scan_days))
-    day = F.substring("scan_time", 1, 10)
-    scans = scans.withColumns({"event_date": day, "ecode_id": F.col("ecode"), "date_dir": day})
-    replace_days(scans.select(*[f.name for f in SCAN_FINAL.fields]), f"{lake}/scan_final", "src_day", ("ecode_id", "date_dir"), scan_days)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -277,31 +122,3 @@ SELECT f[5] AS ee, split_part(src_file, '/', 2) AS dt, CAST(count(*) AS BIGINT)
        CAST(count(DISTINCT f[3]) AS BIGINT) AS distinct_logids
 FROM p GROUP BY ALL
 """
-
-_PRIZE_DAY = r"""
-CASE WHEN regexp_matches(f[28], '^\s*\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\s*$')
-     THEN strftime(TRY_CAST(f[28] AS TIMESTAMP), '%Y%m%d') END"""
-
-PROMOTE_PRIZE_DAY_SQL = f"""
-WITH p AS (SELECT string_split(line, '|') AS f, src_file FROM prize_lines
-           WHERE len(string_split(line, '|')) = 42
-             AND split_part(src_file, '/', 2) = (SELECT min(split_part(src_file, '/', 2)) FROM prize_lines))
-SELECT f[5] AS ee, {_PRIZE_DAY} AS dt, CAST(count(*) AS BIGINT) AS rows FROM p GROUP BY ALL
-"""
-
-PROMOTE_SCAN_DAY_SQL = """
-WITH p AS (SELECT string_split(line, '|') AS f FROM scan_lines
-           WHERE len(string_split(line, '|')) = 23
-             AND split_part(src_file, '/', 2) = (SELECT min(split_part(src_file, '/', 2)) FROM scan_lines))
-SELECT f[5] AS ecode_id, substr(f[11], 1, 10) AS date, CAST(count(*) AS BIGINT) AS rows
-FROM p GROUP BY ALL
-"""
-
-DAILY_REFILE_SQL = f"""
-WITH p AS (SELECT string_split(line, '|') AS f FROM prize_lines WHERE len(string_split(line, '|')) = 42),
-s AS (SELECT string_split(line, '|') AS f FROM scan_lines WHERE len(string_split(line, '|')) = 23)
-SELECT 'prize' AS kind, f[5] AS tenant, {_PRIZE_DAY} AS event_day, CAST(count(*) AS BIGINT) AS rows
-FROM p GROUP BY ALL
-UNION ALL
-SELECT 'scan', f[5], substr(f[11], 1, 10), CAST(count(*) AS BIGINT) FROM s GROUP BY ALL
-"""

@@ -25,6 +25,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.hive.gatherFastStats": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }

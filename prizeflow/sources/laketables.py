@@ -77,19 +77,21 @@ class Lake:
         return found.parquet(at) if path_exists(self.spark, at) else self.spark.createDataFrame([], table.file_schema)
 
     def file_days(self, rows: DataFrame, table: LakeTable, days: list[str] | None = None) -> None:
-        """Replaces all that the table has of the arrival days in ``days`` (none: all) by ``rows``.
+        """Replaces all that the table has of the arrival days in ``days`` (default: those in ``rows``) by ``rows``.
 
         ``rows`` has the log's columns and ``arrival_day``. Other days' rows stay, also in partitions that are written anew.
         """
         tenant, day = table.partitions
         named = lambda c: F.nullif(c, F.lit(""))  # an empty name can't be told from none in a folder's name
         rows = rows.select(*table.layout.columns, ARRIVAL).withColumns({tenant: named(F.col("ecode")), day: named(F.col(ARRIVAL) if table.day is None else table.day)})
-        again = F.lit(True) if days is None else F.col(ARRIVAL).isin(days)
+        if days is None:
+            days = [r[0] for r in rows.select(ARRIVAL).distinct().collect()]  # a small row for each day
+        again = F.col(ARRIVAL).isin(days)
         rows, stored = rows.where(again), self.rows(table)
         gone = stored.where(again).select(*table.partitions).distinct()
         touched = rows.select(*table.partitions).distinct().union(gone).distinct().toDF("t", "d")
         same = F.col(tenant).eqNullSafe(F.col("t")) & F.col(day).eqNullSafe(F.col("d"))
-        kept = stored.where(~F.coalesce(again, F.lit(False))).join(touched, same, "left_semi")
+        kept = stored.where(~again).join(touched, same, "left_semi")
         new = kept.unionByName(rows).checkpoint()  # the files it comes from are replaced
         gone = gone.checkpoint().toDF("t", "d")
         (
@@ -105,6 +107,6 @@ class Lake:
         self.spark.catalog.refreshTable(self.sql_name(table))
 
     def promote(self, log: str, days: list[str] | None = None) -> None:
-        """Files the staged rows of some arrival days (none: all) in the log's final table."""
+        """Files the staged rows of some arrival days (default: all) in the log's final table."""
         staging, final = lake_tables()[log]
         self.file_days(self.rows(staging), final, days)

@@ -3,17 +3,17 @@
 A record is accepted when no accepted record with the same key arrived less
 than the TTL before it; dropped copies do not extend the window (arrivals at
 0, 400 and 800 s with a 600 s TTL keep 0 and 800). Neither a window function
-nor Spark's watermark deduplication gives that rule, so the state per key is
-the arrival time of the last accepted record, kept by
-``applyInPandasWithState``. It is dropped by an event-time timeout once the watermark passes it plus the TTL. The
-watermark is LATEST behind, as records behind it are discarded: a topic partition may lag by that much. A record that comes in late is held against the last accepted one in
-both directions. Each micro-batch hands one key's new
+nor Spark's watermark deduplication gives that rule, so ``applyInPandasWithState`` keeps the
+arrival times of a key's accepted records. A record that comes in late is held against
+those on both sides of it. There is no watermark, as that would discard late records: a key's state goes when none of its
+records came in for IDLE_DAYS, after which a copy is accepted as new. Each micro-batch hands one key's new
 records to Python at a time, sorted by arrival.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from ..layouts import PRIZE
 from ..sources.logs import field_count, fields
 
 DEFAULT_TTL_SECONDS = 600
-LATEST = "30 days"
+IDLE_DAYS = 30
 UNIT_SECONDS = {"m": 60, "h": 3600, "d": 86400}
 
 
@@ -37,7 +37,7 @@ def ttl_seconds(setting: str | None) -> int:
 
 
 OUTPUT_SCHEMA = "topic string, partition_no int, msg_offset bigint, arrived_ts timestamp, value string"
-STATE_SCHEMA = "last_accepted long"
+STATE_SCHEMA = "accepted array<long>"
 
 
 def _accept(ttl_us: int):
@@ -48,15 +48,16 @@ def _accept(ttl_us: int):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values(["arrived_ts", "topic", "partition_no", "msg_offset"], kind="stable")
         micros = pdf["arrived_ts"].astype("datetime64[us]").astype("int64").to_numpy()
-        last = state.get[0] if state.exists else None
+        accepted = list(state.get[0]) if state.exists else []
         keep = []
-        for t in micros:
-            ok = last is None or abs(t - last) >= ttl_us
-            keep.append(ok)
-            if ok:
-                last = int(t) if last is None else max(last, int(t))
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + ttl_us // 1000)
+        for t in map(int, micros):
+            place = bisect_left(accepted, t)
+            near = accepted[max(place - 1, 0) : place + 1]
+            keep.append(all(abs(t - x) >= ttl_us for x in near))
+            if keep[-1]:
+                accepted.insert(place, t)
+        state.update((accepted,))
+        state.setTimeoutDuration(IDLE_DAYS * 86_400_000)
         out = pdf[keep][["topic", "partition_no", "msg_offset", "arrived_ts", "value"]]
         if len(out):
             yield out
@@ -71,13 +72,12 @@ def dedup_within_ttl(
 
     A delivery repeated under one offset has the key and time of the first, so it is dropped too.
     """
-    keyed = records.withColumn("_key", key).withWatermark("arrived_ts", LATEST)
-    return keyed.groupBy("_key").applyInPandasWithState(
+    return records.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
         _accept(ttl * 1_000_000),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.ProcessingTimeTimeout,
     )
 
 
