@@ -10,6 +10,7 @@ equal to the pivot go on to their next word, their number is the phrase's count,
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .exchange import answers, packed, packed_keys, slices, totals, unpacked, unpacked_keys
+from .exchange import answers, packed, packed_keys, slices, totals, unpacked
 from .stored import stored
 from .words import hashed_words, mix, text_buffer
 
@@ -79,23 +80,32 @@ def _batches(docs: DataFrame) -> DataFrame:
                 one = lambda x, kind=pa.binary(): pa.array([x], kind)
                 yield pa.RecordBatch.from_pydict({
                     "batch": one(number, pa.int64()),
-                    "codes": one(packed(codes.astype(np.uint32))),
+                    "codes": one(zlib.compress(packed(codes.astype(np.uint32)), 1)),
                     "last": one(np.packbits(last).tobytes()),
-                    "words": one(packed_keys(keys)),
-                    "texts": one(_cut(data, begin[first], (end - begin)[first]).to_pylist(), pa.list_(pa.string())),
-                    "langs": one(list(in_lang), pa.list_(pa.string())),
+                    "texts": one(zlib.compress("\n".join(_cut(data, begin[first], (end - begin)[first]).to_pylist()).encode(), 1)),
+                    "langs": one(zlib.compress("\n".join(x.encode().hex() for x in in_lang).encode(), 1)),
                     "size": one(len(words), pa.int64()),
                 })
                 number += 1
 
-    return docs.mapInArrow(
-        read, "batch long, codes binary, last binary, words binary, texts array<string>, langs array<string>, size long"
-    )
+    return docs.mapInArrow(read, "batch long, codes binary, last binary, texts binary, langs binary, size long")
+
+
+def _named(texts: bytes, langs: bytes) -> tuple[list[str], list[str]]:
+    """The text and language of a batch's distinct words."""
+    texts, langs = (zlib.decompress(x).decode() for x in (texts, langs))
+    return (texts.split("\n"), [bytes.fromhex(x).decode() for x in langs.split("\n")]) if texts else ([], [])
 
 
-def _opened(words: bytes, codes: bytes, last: bytes) -> tuple[np.ndarray, ...]:
-    """A batch's distinct words, all of its words in order, and the places of those that another follows."""
-    keys, codes = unpacked_keys(words), unpacked(codes, np.uint32)
+def _opened(texts: bytes, langs: bytes, codes: bytes, last: bytes) -> tuple[np.ndarray, ...]:
+    """A batch's distinct words as keys, all of its words in order, and the places of those that another follows.
+
+    Keys are computed again from the words, as they take more room than these.
+    """
+    texts, langs = _named(texts, langs)
+    known = {x: _language(x) for x in set(langs)}
+    keys = mix(hashed_words(pa.array(texts, pa.large_string()))[0] + np.array([known[x] for x in langs], np.uint64))
+    codes = unpacked(zlib.decompress(codes), np.uint32)
     ends = np.unpackbits(np.frombuffer(last, np.uint8), count=len(codes)).astype(bool)
     return keys, keys[codes], np.flatnonzero(~ends[:-1])
 
@@ -105,7 +115,7 @@ def _requests(batches: DataFrame) -> DataFrame:
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for number, *packs in zip(*(batch.column(c) for c in ("batch", "words", "codes", "last"))):
+            for number, *packs in zip(*(batch.column(c) for c in ("batch", "texts", "langs", "codes", "last"))):
                 keys, words, places = _opened(*(x.as_py() for x in packs))
                 pairs, counts = np.unique(_chained([words[places], words[places + 1]]), return_counts=True)
                 every, given = totals([keys, pairs], [np.bincount(np.searchsorted(keys, words), minlength=len(keys)), counts])
@@ -113,7 +123,7 @@ def _requests(batches: DataFrame) -> DataFrame:
                     [pa.array([number.as_py()], pa.int64()), pa.array([packed_keys(every)], pa.binary()), pa.array([packed(given.astype(np.uint32))], pa.binary())], ["batch", "keys", "given"]
                 )
 
-    return batches.select("batch", "words", "codes", "last").mapInArrow(read, "batch long, keys binary, given binary")
+    return batches.select("batch", "texts", "langs", "codes", "last").mapInArrow(read, "batch long, keys binary, given binary")
 
 
 def _sums(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.ndarray]:
@@ -134,14 +144,15 @@ def _followed(least: int, crowded: int, parts: int):
 
     def follow(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row = batch.iloc[0]
-        keys, words, places = _opened(row["words"], row["codes"], row["last"])
+        keys, words, places = _opened(row["texts"], row["langs"], row["codes"], row["last"])
+        texts, langs = _named(row["texts"], row["langs"])
         pairs = _chained([words[places], words[places + 1]])
         every = np.unique(np.concatenate([keys, pairs]))
         answer = np.concatenate([unpacked(x, np.uint64) for x in found.sort_values("part")["answer"]]) if len(found) else np.zeros(0, np.uint64)
         count = (answer & ~_FIRST).astype(np.int64)
         at = np.searchsorted(every, keys)
         own = np.flatnonzero((answer[at] >= _FIRST) & (count[at] >= least)) if len(at) else at
-        out = [pd.DataFrame({"lang": np.asarray(row["langs"], object)[own], "text": np.asarray(row["texts"], object)[own], "words": [[x] for x in keys[own].view(np.int64)], "count": count[at][own]})]
+        out = [pd.DataFrame({"lang": np.array(langs, object)[own], "text": np.array(texts, object)[own], "words": [[x] for x in keys[own].view(np.int64)], "count": count[at][own]})]
 
         pair = np.zeros(len(words) + LONGEST, np.int64)
         where = np.searchsorted(every, pairs)
