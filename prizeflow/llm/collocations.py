@@ -25,7 +25,7 @@ from .exchange import answers, packed, packed_keys, slices, totals, unpacked
 from .stored import stored
 from .words import hashed_words, mix, text_buffer
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 LONGEST = 5
 CROWDED = 1_000_000  # suffixes with the same leading words, from which on they are spread by all of their words
 TOKENS_IN_PART = 4_000_000
@@ -243,7 +243,7 @@ def phrase_counts(docs: DataFrame, least: int, crowded: int = CROWDED) -> tuple[
     docs = docs.select("text", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
     batches = stored(_batches(docs), "phrase-words")
     size = batches.agg(F.sum("size")).first()[0] or 0
-    sums = answers(_requests(batches), size // 2, _sums)
+    sums = answers(_requests(batches), size, _sums)
     parts = size // TOKENS_IN_PART * 4 + 4
     found = (
         batches.drop("size").groupBy("batch").cogroup(sums.groupBy("batch"))
