@@ -23,7 +23,7 @@ def written(spark, path, prizes=(), scans=(), rewards=()):
 
 def test_six_tables_show_the_rows_and_running_again_changes_nothing(spark, tmp_path):
     prizes = [("20240102", {"ecode": "007", "createTime": "2024-01-01 10:00:00"}), ("20240103", {"ecode": "7", "createTime": "junk"})]
-    root = written(spark, tmp_path / "in", prizes, [("2024-01-02", {"ecode": "o'k", "scanTime": ""})], [(2, {"ecode": "007", "createTime": "null"})])
+    root = written(spark, tmp_path / "in", prizes, [("2024-01-02", {"ecode": "o'k", "scanTime": ""})], [(2, {"ecode": "007", "create_time": "null"})])
     run = lambda: sorted(map(tuple, create_tables(spark, root, str(tmp_path / "lake"), "six").collect()))
     expected = sorted(
         [(n, t, 44, 1) for n in ("prize_details", "prize_details_tmp") for t in ("007", "7")]
@@ -35,11 +35,11 @@ def test_six_tables_show_the_rows_and_running_again_changes_nothing(spark, tmp_p
 
 
 def test_a_day_run_again_replaces_its_own_rows_only(spark, tmp_path):
-    rewards = [(2, {"ecode": "a", "createTime": "2024-01-01 10:00:00"}), (2, {"ecode": "a", "createTime": "bad"}), (3, {"ecode": "a", "createTime": "2024-01-01T11:00:00"})]
+    rewards = [(2, {"ecode": "a", "create_time": "2024-01-01 10:00:00"}), (2, {"ecode": "a", "create_time": "bad"}), (3, {"ecode": "a", "create_time": "2024-01-01T11:00:00"})]
     first = written(spark, tmp_path / "a", rewards=rewards)
     run = lambda root, day: sorted(((r.ee, r.dt, r.rows) for r in daily_reward_refile(spark, root, day, str(tmp_path / "lake"), "rewards").collect()), key=lambda r: r[1] or "9")
     run(first, "20240102")
     both = [("a", "20240101", 2), ("a", None, 1)]
     assert run(first, "20240103") == both and run(first, "20240102") == both
-    fewer = written(spark, tmp_path / "b", rewards=[(2, {"ecode": "b", "createTime": "2024-01-05 10:00:00"})])
+    fewer = written(spark, tmp_path / "b", rewards=[(2, {"ecode": "b", "create_time": "2024-01-05 10:00:00"})])
     assert run(fewer, "20240102") == [("a", "20240101", 1), ("b", "20240105", 1)]
