@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from ..operators.components import components
 from .stored import stored
 from .words import hashed_words, mix, shingles
 
