@@ -95,21 +95,16 @@ class EliasFano:
 
 
 SUCCESSOR_BITS = 28
-LOG_STEPS = 24  # of the quantised values, for each doubling
+LOG_STEPS = 1000  # of the quantised values, for each doubling
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
-    """Counts in 8 bits: 0 for none, then steps of a 24th of a doubling, coarser above 256."""
-    log = np.log2(np.maximum(counts, 1))
-    fine = np.rint(log * LOG_STEPS)
-    code = np.where(log <= 8, fine, 8 * LOG_STEPS + np.rint((log - 8) * 2))
-    return np.where(counts > 0, np.minimum(code + 1, 255), 0).astype(np.uint8)
+    """Counts in 16 bits: 0 for none, then even steps of their logarithm, so the error is below 0.04 % at every size."""
+    return np.where(counts > 0, np.rint(np.log2(np.maximum(counts, 1)) * LOG_STEPS) + 1, 0).astype(np.uint16)
 
 
 def restored(codes: np.ndarray) -> np.ndarray:
-    steps = codes.astype(np.float64) - 1
-    log = np.where(steps <= 8 * LOG_STEPS, steps / LOG_STEPS, 8 + (steps - 8 * LOG_STEPS) / 2)
-    return np.where(codes > 0, 2.0**log, 0.0)
+    return np.where(codes > 0, 2.0 ** ((codes.astype(np.float64) - 1) / LOG_STEPS), 0.0)
 
 
 class PairTrie:
@@ -134,7 +129,7 @@ class PairTrie:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The quantised value of each key; 0 if it is not there."""
-        out = np.zeros(len(keys), np.uint8)
+        out = np.zeros(len(keys), np.uint16)
         context = self.contexts.find(keys >> _U(SUCCESSOR_BITS))
         known = np.flatnonzero(context >= 0)
         context = context[known]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEYS_IN_RANGE = 1_000_000
-SAMPLED_BATCHES = 16  # these only set where ranges end, never what is counted
+SAMPLED_BATCHES = 32  # these only set where ranges end, never what is counted
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -51,17 +51,28 @@ def slices(batch: pa.RecordBatch, text: str, most_bytes: int) -> Iterator[pa.Rec
         at = end
 
 
-def quantiles(batches: DataFrame) -> np.ndarray:
-    """Keys at even steps through those of SAMPLED_BATCHES batches at most."""
+Asked = Iterator[tuple[int, np.ndarray, np.ndarray]]  # batch, its distinct keys in order, and a value for each
+
+
+def _stored_keys(batch: pa.RecordBatch) -> Asked:
+    for number, keys, given in zip(*(batch.column(c) for c in ("batch", "keys", "given"))):
+        yield number.as_py(), unpacked_keys(keys.as_py()), unpacked(given.as_py(), np.uint32)
+
+
+def quantiles(batches: DataFrame, count: int, asks: Callable[[pa.RecordBatch], Asked]) -> np.ndarray:
+    """Keys at even steps through those that ``asks`` gives for about SAMPLED_BATCHES of all ``count`` batches.
+
+    The batches are picked by their number, from the whole input. A limit would send all of them to one task.
+    """
+    some = batches.where(F.pmod(F.xxhash64("batch"), F.lit(max(1, count // SAMPLED_BATCHES))) == 0)
 
     def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for data in batch.column("keys"):
-                keys = unpacked_keys(data.as_py())
+            for _, keys, _ in asks(batch):
                 some = keys[np.linspace(0, len(keys) - 1, 2000).astype(np.int64)] if len(keys) else keys
                 yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64), pa.int64())], ["key"])
 
-    keys = batches.select("keys").mapInArrow(read, "key long").toPandas()["key"]
+    keys = some.mapInArrow(read, "key long").toPandas()["key"]
     return np.sort(keys.to_numpy(np.int64).view(np.uint64))
 
 
@@ -70,16 +81,20 @@ def answers(
     total: int,
     answer: Callable[[list[np.ndarray], list[np.ndarray]], list[np.ndarray]],
     sample: np.ndarray | None = None,
+    asks: Callable[[pa.RecordBatch], Asked] | None = None,
 ) -> DataFrame:
     """Answers about the keys of all batches.
 
     ``batches`` has the columns batch (long), keys (``packed_keys`` of distinct keys) and
-    given (``packed`` uint32 values, one for each key); ``total`` is about how many keys there are. Ranges
+    given (``packed`` uint32 values, one for each key), or ``asks`` derives these from its rows in the same
+    Python worker that deals them out; ``total`` is about how many keys there are. Ranges
     are even, or follow the ``quantiles`` in ``sample`` where keys have frequent prefixes. ``answer`` gets the key and value
     arrays of one range, one pair for each batch, and returns an array of uint64 for each.
     Returns batch, part and answer (``packed``); in the order of part, a batch's answers
     follow its keys.
     """
+    if asks is None:
+        batches, asks = batches.select("batch", "keys", "given"), _stored_keys
     parts = max(1, -(-int(total) // KEYS_IN_RANGE))
     if sample is None:
         cuts = np.array([k * (1 << 64) // parts for k in range(1, parts)], np.uint64)
@@ -88,13 +103,12 @@ def answers(
 
     def deal(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for number, data, given in zip(*(batch.column(c) for c in ("batch", "keys", "given"))):
-                keys, given = unpacked_keys(data.as_py()), unpacked(given.as_py(), np.uint32)
+            for number, keys, given in asks(batch):
                 ends = [0, *np.searchsorted(keys, cuts), len(keys)]
                 blocks = [(k, a, b) for k, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([k for k, _, _ in blocks], pa.int32()),
-                    "batch": pa.array([number.as_py()] * len(blocks), pa.int64()),
+                    "batch": pa.array([number] * len(blocks), pa.int64()),
                     "keys": pa.array([packed_keys(keys[a:b]) for _, a, b in blocks], pa.binary()),
                     "given": pa.array([packed(given[a:b]) for _, a, b in blocks], pa.binary()),
                 })
@@ -104,7 +118,7 @@ def answers(
         out = answer([unpacked_keys(k) for k in rows["keys"]], [unpacked(g, np.uint32) for g in rows["given"]])
         return pd.DataFrame({"batch": rows["batch"], "part": rows["part"], "answer": [packed(x.astype(np.uint64)) for x in out]})
 
-    dealt = batches.select("batch", "keys", "given").mapInArrow(deal, "part int, batch long, keys binary, given binary")
+    dealt = batches.mapInArrow(deal, "part int, batch long, keys binary, given binary")
     return dealt.groupBy("part").applyInPandas(reply, "batch long, part int, answer binary")
 
 

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .elias_fano import SUCCESSOR_BITS, PairTrie, restored
-from .exchange import SAMPLED_BATCHES, answers, packed, packed_keys, quantiles, slices, totals, unpacked, unpacked_keys
+from .exchange import Asked, answers, packed, packed_keys, quantiles, slices, totals, unpacked, unpacked_keys
 from .stored import stored
 from .words import hashed_words
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 ADDED = 0.1  # to the count of every word
 WEIGHTS = np.array([0.0, 0.03, 0.12, 0.4, 0.8], np.float32)
 CLASSES = 10  # of contexts, by their count: below 4, 16, 64 and so on
@@ -72,21 +72,13 @@ def _batches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _pair_requests(batches: DataFrame) -> DataFrame:
-    """The distinct pairs of each batch, and how often it has them in texts to learn from."""
-
-    def read(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            for number, words, codes, sizes, held in zip(*(batch.column(c) for c in ("batch", "words", "codes", "sizes", "held"))):
-                keys = _pairs(unpacked_keys(words.as_py())[unpacked(codes.as_py(), np.uint32)])
-                learnt = np.repeat(~np.frombuffer(held.as_py(), bool), unpacked(sizes.as_py(), np.uint32))
-                pairs, which = np.unique(keys, return_inverse=True)
-                given = packed(np.bincount(which[learnt], minlength=len(pairs)).astype(np.uint32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number.as_py()], pa.int64()), pa.array([packed_keys(pairs)], pa.binary()), pa.array([given], pa.binary())], ["batch", "keys", "given"]
-                )
-
-    return batches.select("batch", "words", "codes", "sizes", "held").mapInArrow(read, "batch long, keys binary, given binary")
+def _asked_pairs(batch: pa.RecordBatch) -> Asked:
+    """The distinct pairs of each row's texts, and how often it has them in texts to learn from."""
+    for number, words, codes, sizes, held in zip(*(batch.column(c) for c in ("batch", "words", "codes", "sizes", "held"))):
+        keys = _pairs(unpacked_keys(words.as_py())[unpacked(codes.as_py(), np.uint32)])
+        learnt = np.repeat(~np.frombuffer(held.as_py(), bool), unpacked(sizes.as_py(), np.uint32))
+        pairs, which = np.unique(keys, return_inverse=True)
+        yield number.as_py(), pairs, np.bincount(which[learnt], minlength=len(pairs)).astype(np.uint32)
 
 
 def _word_counts(keys: list[np.ndarray], given: list[np.ndarray]) -> list[np.ndarray]:
@@ -128,7 +120,7 @@ def _scores(size: float):
         ends = np.searchsorted(unpacked_keys(row["words"]), _END)
         count = word[codes]
         before = np.concatenate([[word[ends]], count[:-1]])
-        pair = restored(joined("pair").astype(np.uint8))[which]
+        pair = restored(joined("pair").astype(np.uint16))[which]
         classes = np.minimum(np.log2(np.maximum(before, 1)) / 2, CLASSES - 1).astype(np.int64)
         docs = np.repeat(np.arange(len(sizes)), sizes)
         cells, n = docs * CLASSES + classes, len(sizes)
@@ -161,13 +153,13 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     batches = stored(_batches(docs), "tokens")
-    tokens, n = (x or 0 for x in batches.agg(F.sum("tokens"), F.sum("learnt")).first())
+    tokens, n, count = (x or 0 for x in batches.agg(F.sum("tokens"), F.sum("learnt"), F.count("*")).first())
     words = stored(answers(batches.select("batch", F.col("words").alias("keys"), F.col("word_counts").alias("given")), tokens // 4, _word_counts), "word-counts")
     distinct = words.select("answer").mapInArrow(_distinct, "n long").agg(F.sum("n")).first()[0] or 0
     size = n + ADDED * (distinct + 1)
     # frequent first words have many pairs, so ranges of pairs follow their distribution
-    sample = quantiles(_pair_requests(batches.limit(SAMPLED_BATCHES)))
-    pairs = answers(_pair_requests(batches), tokens, _pair_values, sample)
+    texts = batches.select("batch", "words", "codes", "sizes", "held")
+    pairs = answers(texts, tokens, _pair_values, quantiles(texts, count, _asked_pairs), _asked_pairs)
     found = words.withColumn("kind", F.lit("word")).union(pairs.withColumn("kind", F.lit("pair")))
     scored = (
         batches.drop("word_counts").groupBy("batch").cogroup(found.groupBy("batch"))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prizeflow.llm.elias_fano import EliasFano, PairTrie, quantised
+from prizeflow.llm.elias_fano import EliasFano, PairTrie, restored
 from prizeflow.llm.mixing import measured, mix_sources
 from prizeflow.llm.url_filter import Rule, canonical, judge_urls
 from prizeflow.llm.vector_neighbours import vector_neighbours
@@ -36,8 +36,8 @@ def test_compact_levels_give_back_their_values():
         asked = np.concatenate([values, rng.integers(0, top, 99, dtype=np.uint64)])
         assert [v in set(values.tolist()) for v in asked.tolist()] == (coded.find(asked) >= 0).tolist()
     keys = np.unique(rng.integers(0, 1 << 34, 9000, dtype=np.uint64))
-    counts = rng.integers(1, 300, len(keys))
-    assert (PairTrie(keys, counts).lookup(keys) == quantised(counts)).all()
+    counts = rng.integers(1, 1 << rng.integers(1, 40, len(keys)))
+    assert (abs(restored(PairTrie(keys, counts).lookup(keys)) / counts - 1) < 0.0004).all()
 
 
 def test_the_longest_rule_decides_then_the_list(spark):
