@@ -93,3 +93,68 @@ def player_retention(prizes: DataFrame) -> DataFrame:
     return counts.select(
         "ecode", F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"), "weeks_later", "players", size.alias("cohort_size"), (F.col("players") / size).alias("retention")
     )
+
+
+def scan_to_draw(prizes: DataFrame, scans: DataFrame) -> DataFrame:
+    """The latest scan by the same player at or before each draw, and the seconds between them.
+
+    Scans and draws are put in order within a player's day. What the days before give is looked up in a table of one row for
+    each player and day, so a player with very many rows is spread over as many tasks as there are days.
+    """
+    user = ["ecode", "open_id"]
+    scan = F.struct(local_time("scan_time").alias("at"), F.col("logid"))
+    draws = (
+        prizes.where((number("is_status") == 0) & present("open_id")).withColumn("at", local_time("create_time")).where("at IS NOT NULL")
+        .groupBy(*user, "prize_order_id").agg(F.min("at").alias("at"))
+    )
+    scans = scans.where(present("open_id")).select(*user, scan.alias("scan")).where("scan.at IS NOT NULL").distinct()
+    rows = draws.unionByName(scans.withColumn("at", F.col("scan.at")), allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    so_far = Window.partitionBy(*user, "day").orderBy("at", F.col("scan").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_day = rows.withColumn("latest", F.max("scan").over(so_far)).where("scan IS NULL")
+    earlier = Window.partitionBy(*user).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*user, "day").agg(F.max("scan").alias("last")).select(*user, "day", F.max("last").over(earlier).alias("earlier"))
+    found = in_day.join(days, [*user, "day"]).withColumn("scan", F.coalesce("latest", "earlier"))
+    return found.select(
+        "ecode", "prize_order_id", "open_id", F.col("scan.logid").alias("scan_logid"), (F.timestamp_diff("MICROSECOND", F.col("scan.at"), F.col("at")) / 1e6).alias("wait_s")
+    )
+
+
+def product_affinity(prizes: DataFrame) -> DataFrame:
+    """Pairs of products that the same players drew on, with the lift over chance, by tenant.
+
+    Players with the same products are counted together before their pairs are made.
+    """
+    draws = prizes.where((number("is_status") == 0) & present("open_id") & present("product_id"))
+    players = draws.groupBy("ecode", "open_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    baskets = players.groupBy("ecode", "products").agg(F.count("*").alias("n"))
+    tenants = baskets.groupBy("ecode").agg(F.sum("n").alias("players"))
+    single = baskets.select("ecode", F.explode("products").alias("product"), "n").groupBy("ecode", "product").agg(F.sum("n").alias("n"))
+    first = baskets.select("ecode", "n", "products", F.posexplode("products").alias("at", "product_a"))
+    pairs = first.select("ecode", "n", "product_a", F.explode(F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
+    pairs = pairs.groupBy("ecode", "product_a", "product_b").agg(F.sum("n").alias("players_both"))
+    for side in "ab":
+        pairs = pairs.join(single.toDF("ecode", f"product_{side}", f"players_{side}"), ["ecode", f"product_{side}"])
+    lift = F.col("players_both").cast("double") * F.col("players") / (F.col("players_a").cast("double") * F.col("players_b"))
+    return pairs.join(tenants, "ecode").select("ecode", "product_a", "product_b", "players_a", "players_b", "players_both", lift.alias("lift"))
+
+
+def open_prizes(prizes: DataFrame) -> DataFrame:
+    """Prizes and cash won but not yet redeemed at the end of each day on which any were won or redeemed, by tenant.
+
+    Each prize gives one change when it is won and one when it is redeemed. They are summed for each day first, and the balance runs over days.
+    """
+    status, cash = number("is_status"), F.when(number("prize_type").isin(2, 6), cents_or_zero("prize_amount"))
+    found = prizes.where(status.isin(1, 2)).groupBy("ecode", "prize_order_id").agg(
+        F.to_date(F.min(local_time("accept_time"))).alias("won"), F.to_date(F.min(F.when(status == 2, local_time("get_time")))).alias("got"),
+        F.max(status).alias("status"), F.coalesce(F.max(cash), F.lit(0).cast("decimal(28,8)")).alias("cash"),
+    ).where("won IS NOT NULL")
+    change = lambda day, by: F.struct(day.alias("day"), F.lit(by).alias("by"))
+    redeemed = F.when(F.col("status") == 2, change(F.greatest("won", "got"), -1))
+    changes = found.select("ecode", "cash", F.explode(F.array(change(F.col("won"), 1), redeemed)).alias("x")).where("x IS NOT NULL").select("ecode", "cash", "x.*")
+    days = changes.groupBy("ecode", "day").agg(
+        F.count_if(F.col("by") == 1).alias("won"), F.count_if(F.col("by") == -1).alias("redeemed"), F.sum(F.when(F.col("by") == 1, F.col("cash")).otherwise(-F.col("cash"))).alias("cash")
+    )
+    so_far = Window.partitionBy("ecode").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "ecode", day_text(F.col("day")).alias("day"), "won", "redeemed", F.sum(F.col("won") - F.col("redeemed")).over(so_far).alias("open_prizes"), money(F.sum("cash").over(so_far)).alias("open_cash")
+    )

@@ -117,6 +117,22 @@ def player_retention(spark: SparkSession, root: str) -> DataFrame:
     return P.player_retention(prize_rows(spark, root, columns=("ecode", "open_id", "is_status", "create_time")))
 
 
+def scan_to_draw(spark: SparkSession, root: str) -> DataFrame:
+    """The scan that led to each draw, and how long the player took."""
+    prizes = prize_rows(spark, root, columns=("ecode", "prize_order_id", "open_id", "is_status", "create_time"))
+    return P.scan_to_draw(prizes, log_rows(spark, root, "scan_lines", SCAN, columns=("ecode", "open_id", "logid", "scan_time")))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Which products the same players draw on, and how much more often than by chance."""
+    return P.product_affinity(prize_rows(spark, root, columns=("ecode", "open_id", "is_status", "product_id")))
+
+
+def open_prizes(spark: SparkSession, root: str) -> DataFrame:
+    """Prizes and cash that each tenant still owes its winners, day by day."""
+    return P.open_prizes(prize_rows(spark, root, columns=("ecode", "prize_order_id", "is_status", "prize_type", "prize_amount", "accept_time", "get_time")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -169,3 +185,40 @@ SELECT ecode, strftime(cohort, '%Y-%m-%d') AS cohort_week, weeks_later, players,
        players / max(players) FILTER (weeks_later = 0) OVER (PARTITION BY ecode, cohort) AS retention
 FROM n
 """
+
+SCAN_TO_DRAW_SQL = f"""
+WITH p AS (SELECT string_split(line, '|') AS f FROM prize_lines WHERE len(string_split(line, '|')) = 42),
+s AS (SELECT string_split(line, '|') AS f FROM scan_lines WHERE len(string_split(line, '|')) = 23),
+d AS (SELECT f[5] AS ecode, f[7] AS prize_order_id, f[21] AS open_id, min({sql_local_time('f[28]')}) AS t FROM p
+      WHERE TRY_CAST(f[22] AS DOUBLE) = 0 AND NOT {sql_missing('f[21]')} GROUP BY ALL),
+c AS (SELECT f[5] AS ecode, f[16] AS open_id, {sql_local_time('f[11]')} AS t, max(f[3]) AS logid FROM s GROUP BY ALL)
+SELECT d.ecode, prize_order_id, d.open_id, c.logid AS scan_logid, (epoch_us(d.t) - epoch_us(c.t)) / 1e6 AS wait_s
+FROM (SELECT * FROM d WHERE t IS NOT NULL) d ASOF LEFT JOIN (SELECT * FROM c WHERE t IS NOT NULL) c
+ON d.ecode = c.ecode AND d.open_id = c.open_id AND d.t >= c.t
+"""
+
+PRODUCT_AFFINITY_SQL = f"""
+WITH p AS (SELECT string_split(line, '|') AS f FROM prize_lines WHERE len(string_split(line, '|')) = 42),
+d AS (SELECT DISTINCT f[5] AS ecode, f[21] AS u, f[13] AS product FROM p
+      WHERE TRY_CAST(f[22] AS DOUBLE) = 0 AND NOT {sql_missing('f[21]')} AND NOT {sql_missing('f[13]')}),
+n AS (SELECT ecode, product, count(*) AS players FROM d GROUP BY ALL),
+t AS (SELECT ecode, count(DISTINCT u) AS players FROM d GROUP BY ALL),
+b AS (SELECT x.ecode, x.product AS product_a, y.product AS product_b, count(*) AS players_both
+      FROM d x JOIN d y ON x.ecode = y.ecode AND x.u = y.u AND x.product < y.product GROUP BY ALL)
+SELECT b.ecode, product_a, product_b, na.players AS players_a, nb.players AS players_b, players_both,
+       players_both * t.players / (na.players * nb.players) AS lift
+FROM b JOIN t USING (ecode) JOIN n na ON b.ecode = na.ecode AND product_a = na.product JOIN n nb ON b.ecode = nb.ecode AND product_b = nb.product
+"""
+
+OPEN_PRIZES_SQL = f"""
+WITH p AS (SELECT string_split(line, '|') AS f FROM prize_lines WHERE len(string_split(line, '|')) = 42),
+r AS (SELECT f[5] AS ecode, f[7] AS o, TRY_CAST(f[22] AS DOUBLE) AS status, {sql_local_time('f[29]')} AS won, {sql_local_time('f[30]')} AS got,
+             CASE WHEN TRY_CAST(f[15] AS DOUBLE) IN (2, 6) THEN coalesce(TRY_CAST(f[11] AS DECIMAL(28, 8)), 0) END AS cash FROM p),
+o AS (SELECT ecode, CAST(min(won) AS DATE) AS won, max(status) = 2 AS redeemed, CAST(min(got) FILTER (status = 2) AS DATE) AS got, coalesce(max(cash), 0) AS cash
+      FROM r WHERE status IN (1, 2) GROUP BY ecode, o),
+q AS (SELECT ecode, won, CASE WHEN redeemed THEN greatest(won, coalesce(got, won)) END AS gone, cash FROM o WHERE won IS NOT NULL),
+days AS (SELECT ecode, won AS day FROM q UNION SELECT ecode, gone FROM q WHERE gone IS NOT NULL)
+SELECT d.ecode, strftime(d.day, '%Y-%m-%d') AS day, count(*) FILTER (won = d.day) AS won, count(*) FILTER (gone = d.day) AS redeemed,
+       count(*) FILTER (gone IS NULL OR gone > d.day) AS open_prizes, CAST(coalesce(sum(cash) FILTER (gone IS NULL OR gone > d.day), 0) AS DOUBLE) / 100 AS open_cash
+FROM days d JOIN q ON q.ecode = d.ecode AND q.won <= d.day GROUP BY d.ecode, d.day
+"""
