@@ -7,7 +7,8 @@ on with the rest. So few links lead in all directions, and a beam search
 that follows them from the middle finds the vectors nearest to a query.
 
 Vectors get one more component that makes their lengths equal. The smallest
-distance is then the largest inner product.
+distance is then the largest inner product. A shard has vectors of about the same length only: next to
+much longer ones, the others would differ in little but that component.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from .stored import stored
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 2048
+LENGTH_STEPS = 8  # in which a doubling of the length is cut; vectors of one step share shards
 LINKS, BUILD_BEAM, SEARCH_BEAM = 32, 64, 128
 RELAXED = 1.2  # how much nearer to a kept neighbour a candidate has to be to be dropped
 AT_ONCE = 256
@@ -127,17 +129,22 @@ class Graph:
                 self.links[rows[some]] = self._pruned(rows[some], both[some])
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """A column of lengths; scaled first, as the squares of very large or small numbers are out of range."""
+    largest = np.abs(vectors).max(1, keepdims=True)
+    return largest * np.sqrt(((vectors / largest) ** 2).sum(1, keepdims=True))
+
+
 def _index(rows: pd.DataFrame) -> pd.DataFrame:
     """One row for a shard; vectors that occur several times stand in its graph once."""
     rows = rows.sort_values("vec_id")
     vectors = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
     points, which = np.unique(vectors, axis=0, return_inverse=True)
-    longest = np.sqrt((points**2).sum(1).max())
-    points = points / longest
+    points = points / _lengths(points).max()
     even = np.hstack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(1)))[:, None]]).astype(np.float32)
     graph = Graph(even)
     return pd.DataFrame({
-        "width": rows["width"].iloc[:1], "shard": rows["shard"].iloc[:1], "longest": [longest], "start": [graph.start],
+        "width": rows["width"].iloc[:1], "shard": rows["shard"].iloc[:1], "start": [graph.start],
         "ids": [rows["vec_id"].to_numpy().tobytes()], "which": [which.astype(np.int64).ravel().tobytes()],
         "vectors": [vectors.tobytes()], "points": [even.tobytes()], "links": [graph.links.tobytes()],
     })
@@ -154,8 +161,7 @@ def _search(k: int):
             members = np.argsort(which, kind="stable")
             first = np.searchsorted(which[members], np.arange(len(graph.points) + 1))
             own, wanted = queries["vec_id"].to_numpy(), np.stack(queries["embedding"].to_numpy()).astype(np.float64)
-            lengths = np.sqrt((wanted**2).sum(1))[:, None]
-            flat = np.hstack([wanted / lengths, np.zeros((len(wanted), 1))]).astype(np.float32)
+            flat = np.hstack([wanted / _lengths(wanted), np.zeros((len(wanted), 1))]).astype(np.float32)
             for at in range(0, len(wanted), AT_ONCE):
                 found = graph.search(flat[at : at + AT_ONCE], max(SEARCH_BEAM, 2 * k))[0]
                 for q, points in enumerate(found, at):
@@ -186,17 +192,26 @@ def vector_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Data
         .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "asks")
         .where(F.col("vec_id").isNotNull() & usable).dropDuplicates(["vec_id", "embedding"]).withColumn("width", F.size("embedding"))
     )
-    n, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-asked // QUERY_ROWS))
-    dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(parts)).cast("int")
-    index = rows.drop("asks").withColumn("shard", dealt(shards, 1)).groupBy("width", "shard").applyInPandas(
-        _index, "width int, shard int, longest double, start int, ids binary, which binary, vectors binary, points binary, links binary"
+    largest = F.array_max(F.transform("embedding", F.abs))
+    squares = F.aggregate(F.transform("embedding", lambda x: (x / largest) * (x / largest)), F.lit(0.0), lambda a, b: a + b)
+    rows = rows.withColumn("length", F.floor((F.log2(largest) + F.log2(squares) / 2) * LENGTH_STEPS + 0.5))
+    steps = stored(rows.groupBy("width", "length").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("parts"), F.count_if("asks").alias("asked")), "lengths")
+    blocks = max(1, -(-(steps.agg(F.sum("asked")).first()[0] or 0) // QUERY_ROWS))
+    steps = F.broadcast(steps.drop("asked"))  # some 17,000 rows for each width at most, as doubles have no more steps
+    dealt = lambda parts, seed: F.pmod(F.xxhash64(F.lit(seed), "vec_id"), parts)
+    shard = lambda part: (F.col("length") * (1 << 32) + part).alias("shard")
+    index = rows.join(steps, ["width", "length"]).select("width", "vec_id", "embedding", shard(dealt(F.col("parts"), 1))).groupBy("width", "shard").applyInPandas(
+        _index, "width int, shard long, start int, ids binary, which binary, vectors binary, points binary, links binary"
     )
     index = stored(index, "graphs")
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = rows.where("asks").select("width", "vec_id", "embedding", dealt(blocks, 2).alias("block"), numbers(shards).alias("shard"))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    queries = (
+        rows.where("asks").drop("length").join(steps, "width")
+        .select("width", "vec_id", "embedding", "length", dealt(F.lit(blocks), 2).cast("int").alias("block"), numbers(F.col("parts")).alias("part"))
+        .select("width", "vec_id", "embedding", "block", shard(F.col("part")))
+    )
     found = (
-        index.withColumn("block", numbers(blocks)).groupBy("width", "shard", "block")
+        index.withColumn("block", numbers(F.lit(blocks))).groupBy("width", "shard", "block")
         .cogroup(queries.groupBy("width", "shard", "block"))
         .applyInPandas(_search(k), "query_id long, vec_id long, score double")
     )

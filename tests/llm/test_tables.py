@@ -27,6 +27,19 @@ def test_neighbours_reach_nine_tenths_of_the_exact_ones(spark):
     assert hits / (75 * 20) >= 0.9 and {r.query_id for r in found} == set(range(0, 1500, 20))
 
 
+def test_vectors_of_any_length_are_found(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=(4000, 32))
+    vectors[7] *= 1e4
+    vectors[8] *= 1e-200
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_neighbours(rows, F.col("vec_id") % 40 == 0, 20).toPandas().groupby("query_id")["vec_id"].agg(set)
+    scores = vectors[::40] @ vectors.T
+    scores[np.arange(100), np.arange(0, 4000, 40)] = -np.inf
+    nearest = np.argsort(-scores, 1)[:, :20].tolist()
+    assert sum(len(found[40 * k] & set(near)) for k, near in enumerate(nearest)) / 2000 >= 0.95
+
+
 def test_compact_levels_give_back_their_values():
     rng = np.random.default_rng(3)
     for n, top in ((0, 5), (1, 1), (1000, 1500), (5000, 1 << 60)):
