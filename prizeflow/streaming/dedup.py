@@ -3,28 +3,27 @@
 A record is accepted when no accepted record with the same key arrived less
 than the TTL before it; dropped copies do not extend the window (arrivals at
 0, 400 and 800 s with a 600 s TTL keep 0 and 800). Neither a window function
-nor Spark's watermark deduplication gives that rule, so ``applyInPandasWithState`` keeps the
-arrival times of a key's accepted records. A record that comes in late is held against
-those on both sides of it. There is no watermark, as that would discard late records: a key's state goes when none of its
-records came in for IDLE_DAYS, after which a copy is accepted as new. Each micro-batch hands one key's new
-records to Python at a time, sorted by arrival.
+nor Spark's watermark deduplication gives that rule. Each micro-batch is compared with the
+records accepted before it, by a join on key and time, so that one that comes in late is held against
+those on both sides of it, however late it is. What is left is sorted by key and arrival, and one pass over
+each partition keeps the records that are far enough apart. The accepted records are the only state; a batch
+reads those that arrived near its own.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..layouts import PRIZE
+from ..sources.batchstore import path_exists
 from ..sources.logs import field_count, fields
 
 DEFAULT_TTL_SECONDS = 600
-IDLE_DAYS = 30
 UNIT_SECONDS = {"m": 60, "h": 3600, "d": 86400}
 
 
@@ -36,49 +35,68 @@ def ttl_seconds(setting: str | None) -> int:
     return UNIT_SECONDS[m.group(1)] * int(m.group(2))
 
 
-OUTPUT_SCHEMA = "topic string, partition_no int, msg_offset bigint, arrived_ts timestamp, value string"
-STATE_SCHEMA = "accepted array<long>"
+ACCEPTED_COLUMNS = "topic string, partition_no int, msg_offset bigint, arrived_ts timestamp, value string, key binary"
 
 
-def _accept(ttl_us: int):
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["arrived_ts", "topic", "partition_no", "msg_offset"], kind="stable")
-        micros = pdf["arrived_ts"].astype("datetime64[us]").astype("int64").to_numpy()
-        accepted = list(state.get[0]) if state.exists else []
-        keep = []
-        for t in map(int, micros):
-            place = bisect_left(accepted, t)
-            near = accepted[max(place - 1, 0) : place + 1]
-            keep.append(all(abs(t - x) >= ttl_us for x in near))
-            if keep[-1]:
-                accepted.insert(place, t)
-        state.update((accepted,))
-        state.setTimeoutDuration(IDLE_DAYS * 86_400_000)
-        out = pdf[keep][["topic", "partition_no", "msg_offset", "arrived_ts", "value"]]
-        if len(out):
-            yield out
-
-    return step
-
-
-def dedup_within_ttl(
-    records: DataFrame, key: Column, ttl: int = DEFAULT_TTL_SECONDS
-) -> DataFrame:
-    """Accepted records of a stream with ``arrived_ts`` (TIMESTAMP) under the TTL rule.
+def _spaced(ttl_us: int):
+    """Keeps, of rows sorted by key and arrival, those that came at least the TTL after the last one kept of their key."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, last = None, 0
+        for batch in batches:
+            kept = []
+            for key, at in zip(batch.column("key").to_pylist(), batch.column("arrived_ts").cast(pa.int64()).to_pylist()):
+                kept.append(key != of or at - last >= ttl_us)
+                if kept[-1]:
+                    of, last = key, at
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return keep
+
+
+def accepted_within_ttl(records: DataFrame, earlier: DataFrame, ttl: int = DEFAULT_TTL_SECONDS) -> DataFrame:
+    """The records (ACCEPTED_COLUMNS) that the TTL rule accepts after the ``earlier`` accepted ones.
 
     A delivery repeated under one offset has the key and time of the first, so it is dropped too.
     """
-    return records.withColumn("_key", key).groupBy("_key").applyInPandasWithState(
-        _accept(ttl * 1_000_000),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
+    ttl_us = ttl * 1_000_000
+    # accepted records of a key are at least the TTL apart, so a span of that length has one at most
+    span = F.floor(F.unix_micros("arrived_ts") / F.lit(max(ttl_us, 1)))
+    near = earlier.select(
+        F.col("key").alias("k"), F.unix_micros("arrived_ts").alias("t"), F.explode(F.array(span - 1, span, span + 1)).alias("s")
     )
+    close = (F.col("key") == F.col("k")) & (span == F.col("s")) & (F.abs(F.unix_micros("arrived_ts") - F.col("t")) < ttl_us)
+    fresh = records.join(near, close, "left_anti")
+    in_order = fresh.repartition("key").sortWithinPartitions("key", "arrived_ts", "topic", "partition_no", "msg_offset")
+    return in_order.mapInArrow(_spaced(ttl_us), ACCEPTED_COLUMNS)
+
+
+class AcceptedRecords:
+    """The records that a deduplicated stream has accepted, in a folder for each micro-batch."""
+
+    def __init__(self, path: str, key: Column, ttl: int = DEFAULT_TTL_SECONDS):
+        self.path, self.key, self.ttl = path.rstrip("/"), key, ttl
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Adds what is accepted of a batch with ``arrived_ts``; a batch that is replayed replaces its own rows."""
+        spark = batch.sparkSession
+        spark.conf.set("spark.sql.adaptive.enabled", "true")  # streams start without
+        first, last = batch.agg(F.min("arrived_ts"), F.max("arrived_ts")).first()
+        if first is None:
+            return
+        reach = F.expr(f"INTERVAL {self.ttl} SECONDS")
+        at = F.col("arrived_ts")
+        earlier = self.read(spark).where((F.col("batch") < batch_id) & (at >= F.lit(first) - reach) & (at <= F.lit(last) + reach))
+        keyed = batch.withColumn("key", F.unhex(F.sha2(self.key, 256)))
+        records = keyed.select("topic", "partition_no", "msg_offset", "arrived_ts", "value", "key")
+        accepted = accepted_within_ttl(records, earlier, self.ttl)
+        accepted.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        schema = f"{ACCEPTED_COLUMNS}, batch long"
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
 
 def prize_event_key(value: str | Column = "value") -> Column:

@@ -1,8 +1,12 @@
 """Expiring deduplication of late and repeated records, made up for the tests."""
 
 import datetime as dt
+import random
+
+from pyspark.sql import functions as F
 
 from prizeflow.plans.streams import dedup_lines_ttl
+from prizeflow.streaming.dedup import AcceptedRecords
 from prizeflow.streaming.ingest import MESSAGE_SCHEMA
 
 
@@ -18,3 +22,20 @@ def test_late_records_are_held_against_all_accepted_ones(spark, tmp_path):
     assert run((1, 0, "a"), (2, 400, "a"), (3, 800, "a")) == [("a", 0), ("a", 800)]
     # the first delivery again, a copy that comes in late, and another line from months before
     assert run((1, 0, "a"), (4, 100, "a"), (5, -9_000_000, "b")) == [("a", 0), ("a", 800), ("b", -9_000_000)]
+
+
+def test_batches_in_any_order_give_what_one_key_at_a_time_gives(spark, tmp_path):
+    rng, start = random.Random(5), dt.datetime(2024, 3, 1)
+    store, accepted, offset = AcceptedRecords(str(tmp_path / "accepted"), F.col("value")), {}, 0
+    for batch_id in range(3):
+        arrivals = sorted((rng.randrange(20_000), rng.choice("aaaabcd")) for _ in range(150))
+        rows = [("t", 0, offset + k, start + dt.timedelta(seconds=s), value) for k, (s, value) in enumerate(arrivals)]
+        offset += len(rows)
+        batch = spark.createDataFrame(rows, "topic string, partition_no int, msg_offset long, arrived_ts timestamp, value string")
+        for _ in range(2):  # the second time as after a failure
+            store.handle(batch, batch_id)
+        for s, value in arrivals:
+            if all(abs(s - x) >= 600 for x in accepted.setdefault(value, [])):
+                accepted[value].append(s)
+    found = sorted((r.value, int((r.arrived_ts - start).total_seconds())) for r in store.read(spark).collect())
+    assert found == sorted((value, s) for value, times in accepted.items() for s in times)
