@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from prizeflow.plans.streams import dedup_lines_ttl
+from prizeflow.layouts import PRIZE
+from prizeflow.plans.streams import dedup_lines_ttl, dedup_prizes_ttl
 from prizeflow.streaming.dedup import AcceptedRecords
 from prizeflow.streaming.ingest import MESSAGE_SCHEMA
 
@@ -39,3 +40,17 @@ def test_batches_in_any_order_give_what_one_key_at_a_time_gives(spark, tmp_path)
                 accepted[value].append(s)
     found = sorted((r.value, int((r.arrived_ts - start).total_seconds())) for r in store.read(spark).collect())
     assert found == sorted((value, s) for value, times in accepted.items() for s in times)
+
+
+def prize(order, status, log_time="2024-03-01 00:00:00"):
+    fields = dict.fromkeys(PRIZE.fields, "1") | {"prizeOrderId": order, "isStatus": status, "logTime": log_time, "acceptTime": "2024-03-01 10:00:00"}
+    return "|".join(fields.values())
+
+
+def test_prize_events_repeat_by_order_and_status_and_draws_by_their_time_too(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    values = [prize("a", "1"), prize("a", "1", "later"), prize("a", "2"), prize("b", "0"), prize("b", "0", "later"), prize("b", "0"), "no prize"]
+    rows = [("t", 0, k, start + dt.timedelta(seconds=k), v) for k, v in enumerate(values)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    found = dedup_prizes_ttl(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    assert sorted(r.msg_offset for r in found) == [0, 2, 3, 4]
