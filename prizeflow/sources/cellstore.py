@@ -5,7 +5,8 @@ batch of writes touches only the buckets of its row keys: those partitions are
 read, merged with the batch (latest write per cell, ties by greatest value),
 checkpointed to cut the lineage to the files being replaced, and overwritten
 with dynamic partition overwrite. Other partitions are never rewritten.
-Every touched partition keeps a marker row (NULL ``row_key``) so that a
+The first batch of a store has nothing to merge with, so it is written at once.
+When stored rows are replaced, every touched partition keeps a marker row (NULL ``row_key``) so that a
 partition whose rows were all deleted is still replaced; readers skip it.
 """
 
@@ -71,9 +72,11 @@ class CellStore:
             "table_name", "bucket",
         )
         out = merged.select(*[f.name for f in CELL_SCHEMA.fields]).unionByName(markers)
-        out = out.checkpoint()
+        self._write(out.checkpoint())
+
+    def _write(self, cells: DataFrame) -> None:
         (
-            out.hint("rebalance", F.col("table_name"), F.col("bucket"))
+            cells.hint("rebalance", F.col("table_name"), F.col("bucket"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("table_name", "bucket")
@@ -85,9 +88,15 @@ class CellStore:
             return self.spark.createDataFrame([], CELL_SCHEMA)
         return self._stored().join(F.broadcast(touched), ["table_name", "bucket"], "left_semi")
 
-    def apply(self, writes: DataFrame) -> None:
-        """Merges a batch of cell writes: last write wins per cell, other cells stay."""
+    def apply(self, writes: DataFrame, distinct: bool = False) -> None:
+        """Merges a batch of cell writes: last write wins per cell, other cells stay.
+
+        ``distinct`` says that the batch writes no cell twice, which saves a first batch the merge within itself.
+        """
         batch = writes.select(*CELL_COLUMNS).withColumn("bucket", self._bucket())
+        if not self.exists():
+            self._write(batch if distinct else current_cells(batch).withColumn("bucket", self._bucket()))
+            return
         # Distinct partitions of the batch: at most (tables x buckets) rows.
         touched = batch.select("table_name", "bucket").distinct()
         old = self._touched_rows(touched).where(F.col("row_key").isNotNull())
