@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from prizeflow.layouts import PRIZE
-from prizeflow.plans.streams import dedup_lines_ttl, dedup_prizes_ttl
+from prizeflow.plans.streams import dedup_lines_ttl, dedup_prizes_ttl, stream_conversion_dedup
 from prizeflow.streaming.dedup import AcceptedRecords
 from prizeflow.streaming.ingest import MESSAGE_SCHEMA
 
@@ -54,3 +54,11 @@ def test_prize_events_repeat_by_order_and_status_and_draws_by_their_time_too(spa
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "in"))
     found = dedup_prizes_ttl(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
     assert sorted(r.msg_offset for r in found) == [0, 2, 3, 4]
+
+
+def test_a_repeated_win_counts_once_in_the_conversion_report(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    rows = [("t", 0, k, start + dt.timedelta(seconds=s), prize("a", "1")) for k, s in enumerate((0, 400, 800))]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    report = stream_conversion_dedup(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    assert [(r.ecode, r.date, r.count_drawn_mode) for r in report if r.count_drawn_mode] == [("1", "2024-03-01", 2)]
