@@ -37,7 +37,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold less than half of any benchmark text."""
-    leaks = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
+    leaks = stored(benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti")
 
 
