@@ -71,3 +71,12 @@ def test_many_small_files_are_one_batch(spark, tmp_path):
     found = dedup_prizes_ttl(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
     assert sorted(r.msg_offset for r in found) == list(range(0, 80, 2))
     assert [p.name for p in (tmp_path / "work/accepted").glob("batch=*")] == ["batch=0"]
+
+
+def test_the_conversion_report_reads_many_small_files_in_one_batch(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    rows = [("t", 0, k, start + dt.timedelta(days=k // 2, seconds=k % 2), prize(str(k // 2), "1")) for k in range(40)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartitionByRange(20, "msg_offset").write.parquet(str(tmp_path / "in"))
+    report = stream_conversion_dedup(spark, str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    assert sum(r.count_drawn_mode for r in report) == 20
+    assert len(list((tmp_path / "work/accepted").glob("batch=*"))) == 1
