@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from prizeflow.llm.decontamination import benchmark_overlaps
 from prizeflow.llm.mixing import measured, mix_sources
@@ -28,11 +29,10 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near copies; repeated rows once."""
     found = stored(near_duplicates(docs), "groups")
-    copies = found.where("NOT kept").select("doc_id").distinct()
-    repeated = found.where("kept AND doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    docs = docs.join(copies, "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+    named = docs.where("doc_id IS NOT NULL").join(found.where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    # rows are numbered where the join has put them, so that their texts are shuffled once
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    return named.withColumn("turn", turn).where("turn = 1").drop("turn").unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

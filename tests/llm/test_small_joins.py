@@ -1,4 +1,4 @@
-"""Small tables are joined to texts without a shuffle of the texts."""
+"""Texts are shuffled once at most, and not at all where small tables are joined to them."""
 
 import corpus_pipeline
 from prizeflow.llm import near_duplicates as N
@@ -40,3 +40,17 @@ def test_documents_with_benchmark_texts_are_left_out(spark, tmp_path, capsys):
     found = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
     assert "SortMergeJoin" not in plan(found, capsys)
     assert sorted(r.doc_id for r in found.collect()) == [k for k in range(40) if k not in (4, 5)]
+
+
+def test_copies_are_removed_with_one_shuffle_of_the_texts(spark, capsys):
+    docs = documents(spark)
+    docs = docs.union(docs.where("doc_id IN (6, 7)")).union(docs.where("doc_id = 8").selectExpr("CAST(NULL AS LONG)", "text", "source")).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than can be broadcast
+    try:
+        found = corpus_pipeline.one_of_each(spark, docs, "")
+        assert plan(found, capsys).count("Exchange hashpartitioning") == 2  # the documents, and the ids of copies
+        assert sorted(r.doc_id for r in found.where("doc_id IS NOT NULL").collect()) == list(range(0, 40, 2))
+        assert found.where("doc_id IS NULL").count() == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
