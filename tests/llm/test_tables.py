@@ -1,5 +1,7 @@
 """Vector, address and mixing operators against plain versions on rows made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,16 @@ def test_mix_meets_the_targets(spark):
             del weights[s]
     assert target == pytest.approx(expected | share) and all(abs(taken[s] - target[s]) <= 1 for s in taken)
     assert mix_sources(measured(docs.limit(0))).count() == 0
+
+
+def test_many_pairs_are_looked_up_in_little_memory():
+    keys = np.unique(np.random.default_rng(4).integers(0, 1 << 63, 300_000, dtype=np.uint64))
+    counts = np.arange(1, len(keys) + 1)
+    tracemalloc.start()
+    try:
+        found = PairTrie(keys[::2], counts[::2]).lookup(keys)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found[1::2] == 0).all() and (abs(restored(found[::2]) / counts[::2] - 1) < 0.0004).all()
+    assert peak < 60 * len(keys)
