@@ -1,10 +1,14 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from prizeflow.llm import collocations as C
 from prizeflow.llm.collocations import collocations, sorted_phrases
+from prizeflow.llm.exchange import packed
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -70,3 +74,20 @@ def test_quicksort_counts_every_phrase_that_begins_a_suffix():
                 expected[tuple(row[:k])] += n
     found = {tuple(p): n for phrases, total in sorted_phrases(suffixes, counts, 12, 2) for p, n in zip(phrases.tolist(), total.tolist())}
     assert found == {p: n for p, n in expected.items() if n >= 12}
+
+
+def test_a_large_part_is_counted_in_little_memory():
+    rng = np.random.default_rng(3)
+    suffixes = rng.integers(1, 40, (400_000, 5)).astype(np.uint64)
+    blocks = np.split(suffixes, 8)
+    rows = pd.DataFrame({"part": 0, "suffixes": [packed(x.ravel()) for x in blocks], "counts": [packed(np.ones(len(x), np.uint32)) for x in blocks]})
+    tracemalloc.start()
+    try:
+        found = C._counted(10)(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    phrases, counts = np.unique(suffixes[:, :3], axis=0, return_counts=True)
+    expected = {tuple(p): n for p, n in zip(phrases.tolist(), counts.tolist()) if n >= 10}
+    assert {tuple(p): n for p, n in zip(found["words"], found["count"]) if len(p) == 3} == expected
+    assert peak < 2.5 * suffixes.nbytes
