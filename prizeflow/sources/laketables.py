Lake tables: read a first load once and write it without a copy (create_tables)

Symptom: create_tables read each log and each staged table three times before it wrote a single file.
Evidence: Filing rows ran over them to list their days, to list their partitions and to copy them, also when the table was still empty.
Fix: Rows for an empty table go straight to their partitions, as there is nothing to keep or replace. Rows without an arrival day are left out as before, but no longer cost a stored table other days' rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1755 -> 1654 s, shuffle 4.96 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 3.15 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 5031 -> 3626 s, shuffle 29.63 -> 28.15 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 11.89 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1755 -> 1390 s, shuffle 4.96 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 3.15 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -79,32 +79,46 @@ class Lake:
     def file_days(self, rows: DataFrame, table: LakeTable, days: list[str] | None = None) -> None:
         """Replaces all that the table has of the arrival days in ``days`` (default: those in ``rows``) by ``rows``.
 
-        ``rows`` has the log's columns and ``arrival_day``. Other days' rows stay, also in partitions that are written anew.
+        ``rows`` has the log's columns and ``arrival_day``; rows without a day are left out.
+        Other days' rows stay, also in partitions that are written anew.
         """
         tenant, day = table.partitions
         named = lambda c: F.nullif(c, F.lit(""))  # an empty name can't be told from none in a folder's name
         rows = rows.select(*table.layout.columns, ARRIVAL).withColumns({tenant: named(F.col("ecode")), day: named(F.col(ARRIVAL) if table.day is None else table.day)})
+        rows = rows.where(F.col(ARRIVAL).isNotNull() if days is None else F.col(ARRIVAL).isin(days))
+        stored = self.rows(table)
+        if stored.isEmpty():  # nothing to keep or replace, so the rows can be written as they are read
+            self.write(rows, table)
+        else:
+            self.replace_days(rows, stored, table, days)
+        self.spark.catalog.refreshTable(self.sql_name(table))
+
+    def write(self, rows: DataFrame, table: LakeTable) -> None:
+        """Replaces the partitions that ``rows`` fall in, and makes them known to the catalog."""
+        (
+            rows.hint("rebalance", *map(F.col, table.partitions)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*table.partitions).parquet(self.location(table))
+        )
+        self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name(table)}")
+
+    def replace_days(self, rows: DataFrame, stored: DataFrame, table: LakeTable, days: list[str] | None) -> None:
+        """Writes ``rows`` in place of what is ``stored`` of their days, and empties partitions that lose their last row."""
+        tenant, day = table.partitions
         if days is None:
             days = [r[0] for r in rows.select(ARRIVAL).distinct().collect()]  # a small row for each day
         again = F.col(ARRIVAL).isin(days)
-        rows, stored = rows.where(again), self.rows(table)
         gone = stored.where(again).select(*table.partitions).distinct()
         touched = rows.select(*table.partitions).distinct().union(gone).distinct().toDF("t", "d")
         same = F.col(tenant).eqNullSafe(F.col("t")) & F.col(day).eqNullSafe(F.col("d"))
         kept = stored.where(~again).join(touched, same, "left_semi")
         new = kept.unionByName(rows).checkpoint()  # the files it comes from are replaced
         gone = gone.checkpoint().toDF("t", "d")
-        (
-            new.hint("rebalance", *map(F.col, table.partitions)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(*table.partitions).parquet(self.location(table))
-        )
-        self.spark.sql(f"MSCK REPAIR TABLE {self.sql_name(table)}")
+        self.write(new, table)
         empty = gone.join(new.select(*table.partitions).distinct(), same, "left_anti")
-        for one in empty.toLocalIterator():  # partitions that lost their last row
+        for one in empty.toLocalIterator():
             spec = ", ".join(f"`{c}` = " + ("null" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'") for c, v in zip(table.partitions, one))
             nothing = ", ".join(["CAST(NULL AS string)"] * table.layout.size)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.sql_name(table)} PARTITION ({spec}) SELECT {nothing} WHERE false")
-        self.spark.catalog.refreshTable(self.sql_name(table))
 
     def promote(self, log: str, days: list[str] | None = None) -> None:
         """Files the staged rows of some arrival days (default: all) in the log's final table."""

@@ -4,6 +4,7 @@ import datetime as dt
 
 from prizeflow.layouts import PRIZE, REWARD, SCAN
 from prizeflow.plans.catalog import create_tables, daily_reward_refile
+from prizeflow.sources.laketables import ARRIVAL, Lake, lake_tables
 
 FILES, MESSAGES = "src_file string, line_no long, line string", "topic string, partition_no int, msg_offset long, arrived_at timestamp_ntz, value string"
 
@@ -34,6 +35,28 @@ def test_six_tables_show_the_rows_and_running_again_changes_nothing(spark, tmp_p
     assert set(map(tuple, days)) == {("007", "20240101"), ("7", None), ("o'k", "2024-01-02")}
 
 
+def counted(spark, table, rows):
+    """Rows of (tenant, arrival day) for a table, and a counter of how many of them were read."""
+    seen, columns = spark.sparkContext.accumulator(0), [*table.layout.columns, ARRIVAL]
+
+    def read(row):
+        seen.add(1)
+        return row
+
+    filled = [tuple({"ecode": tenant, ARRIVAL: day}.get(c, "x") for c in columns) for tenant, day in rows]
+    return spark.createDataFrame(spark.sparkContext.parallelize(filled, 2).map(read), ", ".join(f"{c} string" for c in columns)), seen
+
+
+def test_first_rows_of_a_table_are_read_once(spark, tmp_path):
+    lake, (staging, _) = Lake(spark, str(tmp_path / "lake"), "first_rows"), lake_tables()["scan"]
+    lake.create()
+    rows, seen = counted(spark, staging, [("a", "2024-01-02"), ("a", "2024-01-02"), ("", "2024-01-03"), (None, "2024-01-03"), ("a", None)])
+    lake.file_days(rows, staging)
+    assert seen.value == 5
+    found = spark.sql("SELECT ecode, ecodeId, `date` FROM first_rows.tmp_scan_details").collect()
+    assert sorted(map(tuple, found), key=str) == [("", None, "2024-01-03"), ("a", "a", "2024-01-02"), ("a", "a", "2024-01-02"), (None, None, "2024-01-03")]
+
+
 def test_a_day_run_again_replaces_its_own_rows_only(spark, tmp_path):
     rewards = [(2, {"ecode": "a", "create_time": "2024-01-01 10:00:00"}), (2, {"ecode": "a", "create_time": "bad"}), (3, {"ecode": "a", "create_time": "2024-01-01T11:00:00"})]
     first = written(spark, tmp_path / "a", rewards=rewards)
