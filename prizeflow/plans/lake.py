@@ -24,6 +24,9 @@ PRIZE_STAGING = T.StructType(
 
 SMALL_FILE = 64 << 20
 
+# What Spark's binaryFile source tells of each file; it reads the content only where that column is used.
+FILE_LISTING = T.StructType().add("path", "string").add("modificationTime", "timestamp").add("length", "long").add("content", "binary")
+
 
 def staged_prize_rows(lines: DataFrame) -> DataFrame:
     """Valid prize lines as staging rows: raw fields, ``ee`` = tenant, ``dt`` = arrival day."""
@@ -56,10 +59,11 @@ def write_final(rows: DataFrame, path: str, partitions: tuple[str, ...]) -> None
     )
 
 
-def crowded_partitions(rows: DataFrame, partitions: tuple[str, ...], small: int) -> DataFrame:
-    """Partitions with several files that are smaller than ``small`` bytes on average."""
-    files = rows.select(*partitions, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).distinct()
-    return files.groupBy(*partitions).agg(F.count("*").alias("files"), F.avg("size").alias("size")).where((F.col("files") > 1) & (F.col("size") < small)).select(*partitions)
+def crowded_partitions(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], small: int) -> DataFrame:
+    """Partitions with several files that are smaller than ``small`` bytes on average, by the files' sizes alone: none is opened."""
+    listed = T.StructType([*FILE_LISTING, *(schema[c] for c in partitions)])
+    files = spark.read.format("binaryFile").schema(listed).load(path).groupBy(*partitions).agg(F.count("*").alias("files"), F.avg("length").alias("size"))
+    return files.where((F.col("files") > 1) & (F.col("size") < small)).select(*partitions)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...], small: int = SMALL_FILE) -> None:
@@ -69,7 +73,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partitions: tu
     the table being overwritten is also the input.
     """
     rows = spark.read.schema(schema).parquet(path)
-    crowded = crowded_partitions(rows, partitions, small).toDF(*(f"_{c}" for c in partitions))
+    crowded = crowded_partitions(spark, path, schema, partitions, small).toDF(*(f"_{c}" for c in partitions))
     same = F.lit(True)
     for c in partitions:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))

@@ -2,7 +2,7 @@
 
 from prizeflow.layouts import PRIZE, SCAN
 from prizeflow.plans.catalog import daily_refile, promote_prize_day
-from prizeflow.plans.lake import PRIZE_STAGING, compact, land, read_staging, staged_prize_rows
+from prizeflow.plans.lake import PRIZE_STAGING, compact, crowded_partitions, land, read_staging, staged_prize_rows
 
 
 def line(layout, **values):
@@ -50,3 +50,15 @@ def test_compaction_rewrites_only_partitions_of_small_files(spark, tmp_path):
     compact(spark, path, PRIZE_STAGING, ("ee", "dt"))
     assert len(files("20240103")) == 1 and files("20240102") == alone
     assert sorted(map(tuple, read_staging(spark, path).collect())) == rows
+
+
+def test_crowded_partitions_are_told_without_reading_rows(spark, tmp_path):
+    path = str(tmp_path / "staging")
+    for tenants in (["007", "", "7"], ["007", ""]):
+        lines = [(f"prize/20240102/{len(tenants)}.log", k, line(PRIZE, ecode=t)) for k, t in enumerate(tenants)]
+        land(staged_prize_rows(spark.createDataFrame(lines, "src_file string, line_no long, line string")), path)
+    crowded = crowded_partitions(spark, path, PRIZE_STAGING, ("ee", "dt"), 1 << 20)
+    assert sorted(map(tuple, crowded.collect()), key=str) == [("007", "20240102"), (None, "20240102")]
+    assert crowded_partitions(spark, path, PRIZE_STAGING, ("ee", "dt"), 1).isEmpty()
+    plan = crowded._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan and "content" not in plan
