Lake tables: read the rows of a repeated day once (daily_refile)

Symptom: When daily_refile ran a day again on a stored lake, it went over the day's rows and the stored tables several times for each table.
Evidence: The partitions to rewrite, the rows to keep and the partitions left empty were each worked out from the logs or tables anew.
Fix: The day's rows are copied once and the partitions are told from the copy. Tables partitioned by arrival day are not searched for other days' rows to keep, as their partitions have none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1047 s, shuffle 4.24 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.15 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4642 -> 3107 s, shuffle 25.32 -> 25.30 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 9.48 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 1 GB of input CPU 1521 -> 1095 s, shuffle 4.24 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.15 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -104,18 +104,19 @@ class Lake:
     def replace_days(self, rows: DataFrame, stored: DataFrame, table: LakeTable, days: list[str] | None) -> None:
         """Writes ``rows`` in place of what is ``stored`` of their days, and empties partitions that lose their last row."""
         tenant, day = table.partitions
+        rows = rows.checkpoint()
+        filled = rows.select(tenant, day, ARRIVAL).distinct().checkpoint()
         if days is None:
-            days = [r[0] for r in rows.select(ARRIVAL).distinct().collect()]  # a small row for each day
-        again = F.col(ARRIVAL).isin(days)
-        gone = stored.where(again).select(*table.partitions).distinct()
-        touched = rows.select(*table.partitions).distinct().union(gone).distinct().toDF("t", "d")
-        same = F.col(tenant).eqNullSafe(F.col("t")) & F.col(day).eqNullSafe(F.col("d"))
-        kept = stored.where(~again).join(touched, same, "left_semi")
-        new = kept.unionByName(rows).checkpoint()  # the files it comes from are replaced
-        gone = gone.checkpoint().toDF("t", "d")
-        self.write(new, table)
-        empty = gone.join(new.select(*table.partitions).distinct(), same, "left_anti")
-        for one in empty.toLocalIterator():
+            days = [r[0] for r in filled.select(ARRIVAL).distinct().collect()]  # a small row for each day
+        again, filled = F.col(ARRIVAL).isin(days), filled.select(tenant, day)
+        gone = stored.where(again).select(tenant, day).distinct().checkpoint()  # the files it comes from are replaced
+        if table.day is not None:  # partitions by arrival day have no other day's rows to keep
+            touched = filled.union(gone).distinct().toDF("t", "d")
+            same = F.col(tenant).eqNullSafe(F.col("t")) & F.col(day).eqNullSafe(F.col("d"))
+            kept = stored.where(~again).join(touched, same, "left_semi").checkpoint()
+            rows, filled = rows.unionByName(kept), filled.union(kept.select(tenant, day))
+        self.write(rows, table)
+        for one in gone.subtract(filled).toLocalIterator():
             spec = ", ".join(f"`{c}` = " + ("null" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'") for c, v in zip(table.partitions, one))
             nothing = ", ".join(["CAST(NULL AS string)"] * table.layout.size)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.sql_name(table)} PARTITION ({spec}) SELECT {nothing} WHERE false")

@@ -57,6 +57,18 @@ def test_first_rows_of_a_table_are_read_once(spark, tmp_path):
     assert sorted(map(tuple, found), key=str) == [("", None, "2024-01-03"), ("a", "a", "2024-01-02"), ("a", "a", "2024-01-02"), (None, None, "2024-01-03")]
 
 
+def test_rows_of_a_day_that_comes_again_are_read_once(spark, tmp_path):
+    lake, (_, final) = Lake(spark, str(tmp_path / "lake"), "again"), lake_tables()["scan"]  # filed by the day in scan_time, here always "x"
+    lake.create()
+    lake.file_days(counted(spark, final, [("a", "2024-01-02"), ("a", "2024-01-03"), ("b", "2024-01-02"), (None, "2024-01-02"), (None, "2024-01-03")])[0], final)
+    rows, seen = counted(spark, final, [("a", "2024-01-02"), ("a", "2024-01-02"), ("c", "2024-01-02"), ("a", None)])
+    lake.file_days(rows, final)
+    assert seen.value == 4
+    found = sorted(map(tuple, lake.rows(final).select("ecodeId", "date", ARRIVAL).collect()), key=str)
+    assert found == [("a", "x", "2024-01-02")] * 2 + [("a", "x", "2024-01-03"), ("c", "x", "2024-01-02"), (None, "x", "2024-01-03")]
+    assert spark.table(lake.sql_name(final)).count() == 5
+
+
 def test_a_day_run_again_replaces_its_own_rows_only(spark, tmp_path):
     rewards = [(2, {"ecode": "a", "create_time": "2024-01-01 10:00:00"}), (2, {"ecode": "a", "create_time": "bad"}), (3, {"ecode": "a", "create_time": "2024-01-01T11:00:00"})]
     first = written(spark, tmp_path / "a", rewards=rewards)
